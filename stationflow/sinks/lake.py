@@ -80,14 +80,16 @@ def try_read(spark: SparkSession, path: str, schema: StructType) -> DataFrame |
 
 
 def _clustered(df: DataFrame, partition_by: str | None, key: Sequence[str]) -> DataFrame:
-    """Rows range-partitioned and sorted by (partition, key) before a write.
+    """Rows rebalanced by partition column and sorted by (partition, key) before a write.
 
-    Range partitioning splits a hot station over several tasks by key range
-    instead of sending it whole to one, and sorted files give tight min/max
+    The ``rebalance`` hint lets adaptive execution split a hot station over
+    several tasks and merge small ones into right-sized files, without the
+    sampling pass a range partitioning needs; sorted files give tight min/max
     statistics for later date filters.
     """
     order = [c for c in ([partition_by] if partition_by else []) + list(key) if c in df.columns]
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    balanced = df.hint("rebalance", partition_by) if partition_by else df.hint("rebalance")
+    return balanced.sortWithinPartitions(*order)
 
 
 def _write_table(df: DataFrame, path: str, partition_by: str | None, key: Sequence[str], mode: str) -> None:
@@ -132,7 +134,8 @@ def upsert(
     partition_by: str | None = "station_id",
     order: Sequence[str] = (),
     batch_wins: bool = True,
-) -> dict[str, int]:
+    audit: bool = False,
+) -> dict[str, int] | None:
     """Merge ``batch`` into the table at ``path`` on ``key``; batch rows win.
 
     Stored rows whose key is absent from the batch stay, and nothing is
@@ -141,23 +144,26 @@ def upsert(
     greatest version wins whichever side it is on (a stored row with null
     versions loses to any versioned one), so replays and late batches can never
     overwrite newer values. An empty batch reads and writes nothing; a missing
-    table is created from the deduplicated batch. Returns the audit counts.
+    table is created from the deduplicated batch. With ``audit`` it returns
+    rows appended, duplicates dropped and final size (three extra counts).
     """
     spark = batch.sparkSession
     columns = schema.fieldNames()
     batch = batch.select(*columns, *[c for c in order if c not in columns])
     if batch.isEmpty():
-        return {"rows_appended": 0, "duplicates_dropped": 0, "final_rows": -1}
+        return {"rows_appended": 0, "duplicates_dropped": 0, "final_rows": None} if audit else None
     values = [c for c in columns if c not in key]
-    appended = batch.count()
+    appended = batch.count() if audit else 0
     stored = try_read(spark, path, schema)
     if stored is None:
         fresh = keep_latest(batch, key, order=tuple(order), values=values).select(*columns)
         _write_table(fresh, path, partition_by, key, "overwrite")
+        if not audit:
+            return None
         final = spark.read.schema(schema).parquet(path).count()
         return {"rows_appended": appended, "duplicates_dropped": appended - final, "final_rows": final}
 
-    before = stored.count()
+    before = stored.count() if audit else 0
     affected = _touched_stored(stored, batch, partition_by) if partition_by else stored
     merged = keep_latest(
         affected.select(*columns, F.lit(0).alias("_batch"), *[F.lit(None).alias(c) for c in order if c not in columns])
@@ -171,6 +177,8 @@ def upsert(
     staged = spark.read.schema(schema).parquet(staging).select(*columns)
     _write_table(staged, path, partition_by, key, "overwrite")
     _remove_own_folder(spark, staging)
+    if not audit:
+        return None
     final = spark.read.schema(schema).parquet(path).count()
     return {
         "rows_appended": appended,

@@ -92,9 +92,14 @@ def latest_versions(observations: DataFrame) -> DataFrame:
 
 
 def read_landed_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed pages as a stream of Parquet files from ``landing_dir``."""
+                       max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """Landed pages as a stream of Parquet files from ``landing_dir``.
+
+    ``recursive`` also picks up files in subfolders (one folder per landing).
+    """
     reader = spark.readStream.schema(schemas.LANDED_PAGES).option("pathGlobFilter", file_glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
