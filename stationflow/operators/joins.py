@@ -1,15 +1,25 @@
-"""Joins against small tables, broadcast only behind a size check."""
+"""Joins against small tables, broadcast only behind a size check.
+
+Two policies, by where the small side comes from:
+
+- Stored lookup tables (rules, station register, location lookup) are counted
+  up to a bound before the join (:func:`broadcast_if_small`); the count reads a
+  tiny file, and beyond the bound the hint is withheld.
+- Derived small sides (the calendar, computed by an aggregate in the same
+  plan) are joined without a hint. Counting them first would run their whole
+  upstream plan twice; instead adaptive execution measures the aggregate's
+  actual shuffle output at runtime and switches to a broadcast join only when
+  it is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bounds under which a lookup side is shipped to every executor. Rule sets
-# hold one row per datatype; the calendar holds one row per observed day (about
-# 33,000 since 1938); the station register holds one row per station.
+# Row bounds under which a stored lookup side is shipped to every executor.
+# Rule sets hold one row per datatype; the station register one row per station.
 RULES_MAX_ROWS = 10_000
-CALENDAR_MAX_ROWS = 200_000
 STATIONS_MAX_ROWS = 2_000_000
 
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.operators.joins import CALENDAR_MAX_ROWS, broadcast_if_small
-
 CALENDAR_ATTRIBUTES = ("date", "year", "month", "day", "season", "is_weekend")
 
 
@@ -41,10 +39,12 @@ def stg_signals(signals: DataFrame) -> DataFrame:
 
 
 def mart_extremes(staged_observations: DataFrame, staged_dates: DataFrame) -> DataFrame:
-    """Extreme facts with the calendar of the matching ``date_id``; null when unmatched."""
-    calendar = broadcast_if_small(
-        staged_dates.select("date_id", *CALENDAR_ATTRIBUTES), CALENDAR_MAX_ROWS
-    )
+    """Extreme facts with the calendar of the matching ``date_id``; null when unmatched.
+
+    The calendar is a derived aggregate: adaptive execution broadcasts it once
+    its real size is known.
+    """
+    calendar = staged_dates.select("date_id", *CALENDAR_ATTRIBUTES)
     extreme = staged_observations.filter(F.col("is_extreme")).select(
         "station_id", "observation_id", "datatype", "value", "date_id"
     )
@@ -55,9 +55,7 @@ def mart_extremes(staged_observations: DataFrame, staged_dates: DataFrame) -> Da
 
 def mart_signals(staged_signals: DataFrame, staged_dates: DataFrame) -> DataFrame:
     """All signal rows with the calendar joined on date; the output date is the calendar's."""
-    calendar = broadcast_if_small(
-        staged_dates.select(*CALENDAR_ATTRIBUTES), CALENDAR_MAX_ROWS
-    ).alias("d")
+    calendar = staged_dates.select(*CALENDAR_ATTRIBUTES).alias("d")
     s = staged_signals.alias("s")
     joined = s.join(calendar, F.col("s.date") == F.col("d.date"), "left")
     return joined.select(

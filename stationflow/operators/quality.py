@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.operators.joins import CALENDAR_MAX_ROWS, STATIONS_MAX_ROWS, broadcast_if_small
+from stationflow.operators.joins import STATIONS_MAX_ROWS, broadcast_if_small
 
 ERROR = "error"
 WARN = "warn"
@@ -93,15 +93,17 @@ def check_foreign_keys(facts: DataFrame, dim_date: DataFrame, dim_location: Data
     Facts are counted per key first, so each anti join sees one row per key.
     """
 
-    def orphans(key: str, dim: DataFrame, bound: int) -> DataFrame:
+    def orphans(key: str, dim: DataFrame, bound: int | None) -> DataFrame:
         per_key = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        known = broadcast_if_small(dim.select(key).distinct(), bound)
+        known = dim.select(key).distinct()
+        if bound is not None:
+            known = broadcast_if_small(known, bound)
         counts = per_key.join(known, key, "left_anti").agg(F.sum("_n").alias("_orphans"))
         return _rows(
             counts, [("_orphans", "fact_weather_observations", "foreign_key", key, ERROR)]
         )
 
-    return orphans("date_id", dim_date, CALENDAR_MAX_ROWS).unionByName(
+    return orphans("date_id", dim_date, None).unionByName(
         orphans("location_id", dim_location, STATIONS_MAX_ROWS)
     )
 

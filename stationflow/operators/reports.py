@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.columns import decade
-from stationflow.operators.joins import CALENDAR_MAX_ROWS, broadcast_if_small
 
 HOTTEST_DAYS = 20
 
@@ -33,7 +32,7 @@ def cold_days_by_decade(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
         .groupBy("date_id")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    calendar = broadcast_if_small(dim_date.select("date_id", "year"), CALENDAR_MAX_ROWS)
+    calendar = dim_date.select("date_id", "year")
     return (
         per_day.join(calendar, "date_id", "inner")
         .groupBy(decade(F.col("year")).alias("decade"))

@@ -15,6 +15,7 @@ shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,6 +48,9 @@ CURSOR_SCHEMA = schemas.STATION_CURSORS
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 WINDOW_YEARS = 10
 
+# Published tables written side by side within one load.
+PUBLISH_THREADS = 5
+
 COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
 
@@ -131,22 +135,29 @@ def publish_batch(
     if batch.isEmpty():
         return False
     apply_job_conf(spark)
-    _upsert_table(lake_root, "weather_data", batch, csv)
-    _upsert_table(lake_root, "extreme_weather", rules.extreme_events(batch, ref.rules), csv)
-    _upsert_table(lake_root, "fact_weather_observations", star.build_facts(batch, ref.stations, ref.rules), csv)
-    _upsert_table(lake_root, "dim_date", star.build_dim_date(batch), csv)
-    _upsert_table(lake_root, "dim_location", star.build_dim_location(ref.stations, ref.lookup), csv)
+    outputs = {
+        "weather_data": batch,
+        "extreme_weather": rules.extreme_events(batch, ref.rules),
+        "fact_weather_observations": star.build_facts(batch, ref.stations, ref.rules),
+        "dim_date": star.build_dim_date(batch),
+        "dim_location": star.build_dim_location(ref.stations, ref.lookup),
+    }
+    if scope == "batch":
+        outputs["weather_signals"] = series.weather_signals(series.drop_missing_values(batch), ref.rules)
+    # The tables are independent given the stored batch, so their jobs run side
+    # by side and share the executors instead of queueing one after another.
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        done = [pool.submit(_upsert_table, lake_root, table, df, csv) for table, df in outputs.items()]
+        for future in done:
+            future.result()
     if scope == "history":
-        signals = refresh_signals(spark, lake_root, batch.select("station_id"), ref.rules)
+        refresh_signals(spark, lake_root, batch.select("station_id"), ref.rules)
         if csv:
-            batch_keys = batch.select(*OBSERVATION_KEY)
+            stored = read_published(spark, lake_root, "weather_signals")
             lake.append_csv(
-                signals.join(batch_keys, list(OBSERVATION_KEY), "left_semi"),
+                stored.join(batch.select(*OBSERVATION_KEY), list(OBSERVATION_KEY), "left_semi"),
                 lake.table_location(lake_root, "weather_signals", fmt="csv"),
             )
-    else:
-        values = series.drop_missing_values(batch)
-        _upsert_table(lake_root, "weather_signals", series.weather_signals(values, ref.rules), csv)
     return True
 
 
