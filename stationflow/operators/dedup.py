@@ -1,7 +1,7 @@
 """Keeping the latest version per key, bag unions and upsert accounting.
 
-Deduplication is written as a grouped ``max`` over a struct whose leading fields
-are the ordering. Unlike ``row_number`` over a window, an aggregate combines
+Deduplication is written as a grouped ``max_by`` of the value columns over an
+ordering struct. Unlike ``row_number`` over a window, an aggregate combines
 map-side before the shuffle, so a key delivered thousands of times (one station
 re-fetched over and over) never lands whole on one task.
 """
@@ -24,11 +24,13 @@ def keep_latest(
 ) -> DataFrame:
     """One row per ``key``: the ``values`` of the row greatest in ``order``.
 
-    Struct comparison orders by the ``order`` columns first, so ties on earlier
-    fields fall through to later ones. Null keys group together.
+    The ordering struct compares its fields left to right, so ties on earlier
+    fields fall through to later ones; rows tied on every ``order`` field are
+    interchangeable (delivery copies) and any one is kept. Null keys group
+    together.
     """
-    fields = [*order, *[c for c in values if c not in order]]
-    latest = F.max(F.struct(*[F.col(c) for c in fields])).alias("_latest")
+    ordering = F.struct(*[F.col(c) for c in order]) if order else F.lit(0)
+    latest = F.max_by(F.struct(*[F.col(c) for c in values]), ordering).alias("_latest")
     return df.groupBy(*key).agg(latest).select(
         *key, *[F.col(f"_latest.{c}").alias(c) for c in values]
     )

@@ -40,21 +40,25 @@ def melt_records(
 
     A key present with a null value gives a row with a null value; an absent key
     gives none. Output: ``carry`` columns, station_id, date, datatype, value.
+
+    The whole map is exploded and the record keys filtered out afterwards: a
+    plain filter on the key column compiles into the generated code, while a
+    ``map_filter`` lambda is interpreted and would be evaluated again by the
+    filters Catalyst infers for ``explode``.
     """
     record = F.col(record_col)
-    measurements = F.map_filter(record, lambda k, v: ~k.isin(*RECORD_KEYS))
     dated = raw.select(
         *carry,
         station_of(record, F.col(requested_col)).alias("station_id"),
         record_date(_date_text(record)).alias("date"),
-        measurements.alias("_measurements"),
+        record.alias("_record"),
     ).filter(F.col("date").isNotNull())
     return dated.select(
         *carry,
         "station_id",
         "date",
-        F.explode("_measurements").alias("datatype", "_text"),
-    ).select(
+        F.explode("_record").alias("datatype", "_text"),
+    ).filter(~F.col("datatype").isin(*RECORD_KEYS)).select(
         *carry,
         "station_id",
         "date",
