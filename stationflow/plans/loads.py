@@ -95,13 +95,15 @@ def _upsert_table(lake_root: str, table: str, batch: DataFrame, csv: bool) -> No
 
 
 def refresh_signals(
-    spark: SparkSession, lake_root: str, touched_stations: DataFrame, rules_df: DataFrame
+    spark: SparkSession, lake_root: str, touched_stations: DataFrame, rules_df: DataFrame,
+    csv: bool = False,
 ) -> DataFrame:
     """Recompute the signals of every touched station over its stored history.
 
     Reads the stored observations of those stations, rebuilds their series and
     replaces their partitions of the signals table; other stations stay as
-    they are. Returns the recomputed rows.
+    they are. With ``csv`` the republished rows are also appended to the CSV
+    copy. Returns the recomputed rows.
     """
     stored = read_published(spark, lake_root, "weather_data")
     history = stored.join(
@@ -111,6 +113,7 @@ def refresh_signals(
     lake.replace_partitions(
         recomputed, lake.table_location(lake_root, "weather_signals"), schemas.WEATHER_SIGNALS,
         key=("datatype", "date"),
+        csv_path=lake.table_location(lake_root, "weather_signals", fmt="csv") if csv else None,
     )
     return recomputed
 
@@ -151,13 +154,7 @@ def publish_batch(
         for future in done:
             future.result()
     if scope == "history":
-        refresh_signals(spark, lake_root, batch.select("station_id"), ref.rules)
-        if csv:
-            stored = read_published(spark, lake_root, "weather_signals")
-            lake.append_csv(
-                stored.join(batch.select(*OBSERVATION_KEY), list(OBSERVATION_KEY), "left_semi"),
-                lake.table_location(lake_root, "weather_signals", fmt="csv"),
-            )
+        refresh_signals(spark, lake_root, batch.select("station_id"), ref.rules, csv=csv)
     return True
 
 

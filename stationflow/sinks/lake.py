@@ -188,11 +188,12 @@ def upsert(
 
 
 def replace_partitions(df: DataFrame, path: str, schema: StructType, partition_by: str = "station_id",
-                       key: Sequence[str] = ()) -> None:
+                       key: Sequence[str] = (), csv_path: str | None = None) -> None:
     """Replace the partitions ``df`` covers with its rows; other partitions stay.
 
     Goes through a staging folder like :func:`upsert`, so ``df`` may be derived
-    from the table it replaces.
+    from the table it replaces. With ``csv_path`` the staged rows are also
+    appended there as CSV, read from staging rather than recomputed.
     """
     spark = df.sparkSession
     columns = schema.fieldNames()
@@ -201,4 +202,6 @@ def replace_partitions(df: DataFrame, path: str, schema: StructType, partition_b
     staged = spark.read.schema(schema).parquet(staging).select(*columns)
     if not staged.isEmpty():
         _write_table(staged, path, partition_by, key, "overwrite")
+        if csv_path:
+            append_csv(staged, csv_path)
     _remove_own_folder(spark, staging)
