@@ -15,6 +15,7 @@ shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -28,7 +29,6 @@ from stationflow.operators import parse, rules, series, star
 from stationflow.operators.dedup import OBSERVATION_KEY, current_observations
 from stationflow.operators.joins import STATIONS_MAX_ROWS, broadcast_if_small
 from stationflow.plans import inputs
-from stationflow.plans.observations import quarantine
 from stationflow.session import apply_job_conf, new_run_dir
 from stationflow.sinks import lake
 from stationflow.sources.tables import read_table
@@ -174,12 +174,29 @@ def published_counts(spark: SparkSession, lake_root: str) -> DataFrame:
     return out
 
 
+LOG = logging.getLogger(__name__)
+
+
+def quarantine_records(rejects: DataFrame, path: str) -> dict[str, int]:
+    """Upsert undated records into the rejects table and log the count per reason.
+
+    Keyed on ``record_id`` (delivery copies share it), so a rerun adds nothing.
+    """
+    lake.upsert(rejects, path, ("record_id",), schemas.REJECTED_RECORDS, partition_by=None)
+    stored = lake.try_read(rejects.sparkSession, path, schemas.REJECTED_RECORDS)
+    counts = {} if stored is None else {
+        r.reason: r.rejected for r in parse.reject_counts(stored).collect()
+    }
+    LOG.info("rejected records by reason: %s", counts)
+    return counts
+
+
 def run_full_load(
     spark: SparkSession, root: str, lake_root: str, scope: str = "history", csv: bool = True
 ) -> DataFrame:
     """Parse, quarantine, deduplicate and publish everything in ``root``'s raw records."""
     raw = inputs.station_days(spark, root)
-    quarantine(parse.reject_records(raw), f"{lake_root}/rejects/rejected_records")
+    quarantine_records(parse.reject_records(raw), f"{lake_root}/rejects/rejected_records")
     work = f"{lake_root}/_work/{dt.datetime.now(dt.UTC).strftime('%Y%m%dT%H%M%S%f')}"
     batch = materialize(current_observations(parse.melt_records(raw)), f"{work}/current")
     publish_batch(spark, lake_root, batch, reference_inputs(spark, root), scope=scope, csv=csv)

@@ -149,6 +149,14 @@ FACT_OBSERVATIONS = _schema(
     ("is_extreme", BooleanType()),
 )
 
+REJECTED_RECORDS = _schema(
+    ("record_id", LongType()),
+    ("requested_station", StringType()),
+    ("fetched_at", TimestampType()),
+    ("reason", StringType()),
+    ("raw_date", StringType()),
+)
+
 CHECK_RESULT = _schema(
     ("table_name", StringType()),
     ("check_name", StringType()),
