@@ -106,15 +106,18 @@ def refresh_signals(
     copy. Returns the recomputed rows.
     """
     stored = read_published(spark, lake_root, "weather_data")
-    history = stored.join(
-        broadcast_if_small(touched_stations.distinct(), STATIONS_MAX_ROWS), "station_id", "left_semi"
-    )
+    touched = broadcast_if_small(touched_stations.distinct(), STATIONS_MAX_ROWS)
+    history = stored.join(touched, "station_id", "left_semi")
     recomputed = series.weather_signals(series.drop_missing_values(history), rules_df)
+    # The signals are derived from the observations table, not from themselves,
+    # so they overwrite their station partitions directly, without staging.
     lake.replace_partitions(
         recomputed, lake.table_location(lake_root, "weather_signals"), schemas.WEATHER_SIGNALS,
-        key=("datatype", "date"),
-        csv_path=lake.table_location(lake_root, "weather_signals", fmt="csv") if csv else None,
+        key=("datatype", "date"), staged=False,
     )
+    if csv:
+        republished = read_published(spark, lake_root, "weather_signals").join(touched, "station_id", "left_semi")
+        lake.append_csv(republished, lake.table_location(lake_root, "weather_signals", fmt="csv"))
     return recomputed
 
 

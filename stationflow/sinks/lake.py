@@ -188,15 +188,19 @@ def upsert(
 
 
 def replace_partitions(df: DataFrame, path: str, schema: StructType, partition_by: str = "station_id",
-                       key: Sequence[str] = (), csv_path: str | None = None) -> None:
+                       key: Sequence[str] = (), csv_path: str | None = None, staged: bool = True) -> None:
     """Replace the partitions ``df`` covers with its rows; other partitions stay.
 
-    Goes through a staging folder like :func:`upsert`, so ``df`` may be derived
-    from the table it replaces. With ``csv_path`` the staged rows are also
-    appended there as CSV, read from staging rather than recomputed.
+    With ``staged`` (the default) the rows go through a staging folder like
+    :func:`upsert`, so ``df`` may be derived from the table it replaces, and
+    ``csv_path`` receives the staged rows as CSV. When ``df`` reads other
+    tables only, ``staged=False`` writes it straight into the table.
     """
     spark = df.sparkSession
     columns = schema.fieldNames()
+    if not staged:
+        _write_table(df.select(*columns), path, partition_by, key, "overwrite")
+        return
     staging = _staging_path(path)
     _write_table(df.select(*columns), staging, partition_by, key, "overwrite")
     staged = spark.read.schema(schema).parquet(staging).select(*columns)
