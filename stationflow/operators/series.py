@@ -150,6 +150,28 @@ def group_series(observations: DataFrame, key: Sequence[str] = SERIES_KEY) -> Da
     )
 
 
+def series_coverage(values: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """First and last day, usable values and the share of calendar days covered, per series.
+
+    Frames and streaks count rows, so a series with gaps spans more calendar
+    time per frame than its name suggests; ``coverage`` shows how much.
+    """
+    spans = values.groupBy(*key).agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("observed_days"),
+    )
+    calendar_days = (F.datediff("last_date", "first_date") + 1).cast("bigint")
+    return spans.select(
+        *key,
+        "first_date",
+        "last_date",
+        "observed_days",
+        calendar_days.alias("calendar_days"),
+        (F.col("observed_days") / calendar_days).cast("double").alias("coverage"),
+    )
+
+
 def series_min_max(values: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Smallest and largest value per series."""
     return values.groupBy(*key).agg(

@@ -47,6 +47,11 @@ def ordered_series(spark: SparkSession, root: str) -> DataFrame:
     return numbered.select("seq", "station_id", "datatype", "date", "value")
 
 
+def station_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and datatype: first and last usable day and the share of days between them observed."""
+    return series.series_coverage(inputs.values(spark, root))
+
+
 def longest_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Longest run of extreme rows per series with its first and last date."""
     return series.longest_streaks(inputs.signals(spark, root))
