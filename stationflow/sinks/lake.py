@@ -99,6 +99,14 @@ def _write_table(df: DataFrame, path: str, partition_by: str | None, key: Sequen
     writer.parquet(path)
 
 
+def _write_staging(df: DataFrame, path: str) -> None:
+    """A plain, unpartitioned write of rows that are rewritten into the table next.
+
+    No clustering here: the final write rebalances and sorts once.
+    """
+    df.write.mode("overwrite").parquet(path)
+
+
 def _staging_path(path: str) -> str:
     parent, _, name = path.rstrip("/").rpartition("/")
     return f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
@@ -173,7 +181,7 @@ def upsert(
         values=values,
     ).select(*columns)
     staging = _staging_path(path)
-    _write_table(merged, staging, partition_by, key, "overwrite")
+    _write_staging(merged, staging)
     staged = spark.read.schema(schema).parquet(staging).select(*columns)
     _write_table(staged, path, partition_by, key, "overwrite")
     _remove_own_folder(spark, staging)
@@ -202,7 +210,7 @@ def replace_partitions(df: DataFrame, path: str, schema: StructType, partition_b
         _write_table(df.select(*columns), path, partition_by, key, "overwrite")
         return
     staging = _staging_path(path)
-    _write_table(df.select(*columns), staging, partition_by, key, "overwrite")
+    _write_staging(df.select(*columns), staging)
     staged = spark.read.schema(schema).parquet(staging).select(*columns)
     if not staged.isEmpty():
         _write_table(staged, path, partition_by, key, "overwrite")
