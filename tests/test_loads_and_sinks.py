@@ -195,3 +195,27 @@ def test_stream_restart_late_pages_and_rejects(spark, workdir):
     assert rows == [("QX1", "TMAX", 41.0, 4)]
     assert [r.page_id for r in spark.read.parquet(f"{rejects}/pages").collect()] == [2]
     assert spark.read.parquet(f"{rejects}/records").count() == 1
+
+
+def test_empty_window_advances_cursor_and_replay_adds_nothing(spark, workdir):
+    root = write_inputs(spark, f"{workdir}/in", FIXTURE_RECORDS, cursors=[("USC00213567", dt.date(1950, 1, 1))])
+    lake_root = f"{workdir}/lake"
+    current = loads.materialize(loads.inputs.current(spark, root), f"{lake_root}/_work/current")
+    ref = loads.reference_inputs(spark, root)
+    initial = loads.read_table(spark, root, "station_cursors")
+    report = loads.incremental_step(spark, lake_root, current, ref, initial, dt.date(2027, 1, 1)).collect()
+    assert [(r.window_start, r.window_end, r.observations_loaded) for r in report] == [
+        (dt.date(1950, 1, 1), dt.date(1959, 12, 31), 0)
+    ]
+    cursor = lake.try_read(spark, f"{lake_root}/state/cursors", schemas.STATION_CURSORS).collect()
+    assert [c.last_run_date for c in cursor] == [dt.date(1959, 12, 31)]
+    assert loads.read_published(spark, lake_root, "weather_data") is None
+
+    replay_root = f"{workdir}/replay"
+    loads.incremental_step(spark, replay_root, current, ref, loads.read_table(spark, root, "station_cursors")
+                           .withColumn("last_run_date", F.lit(dt.date(2024, 1, 1))), dt.date(2027, 1, 1))
+    before = table_rows(spark, replay_root, "weather_data")
+    lake.upsert(spark.createDataFrame([("USC00213567", dt.date(2024, 1, 1))], schemas.STATION_CURSORS),
+                f"{replay_root}/state/cursors", ("station_id",), schemas.STATION_CURSORS, partition_by=None)
+    loads.incremental_step(spark, replay_root, current, ref, initial, dt.date(2027, 1, 1))
+    assert table_rows(spark, replay_root, "weather_data") == before and len(before) == 9
