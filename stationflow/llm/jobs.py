@@ -11,15 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.llm.decontaminate import find_leaks
+from stationflow.llm.lines import repeated_lines
 from stationflow.llm.mixing import mix_documents
+from stationflow.llm.quality import held_out, quality_score, train_quality
 from stationflow.llm.resharding import number_slots, reshard
 from stationflow.llm.simhash import near_duplicates
+from stationflow.llm.substrings import repeated_passages
 from stationflow.llm.token_files import tokenize_documents
 from stationflow.llm.vectors import near_duplicate_vectors
 from stationflow.sources.tables import table_path
 
 #: Shards before and after the corpus grows.
 OLD_SHARDS, NEW_SHARDS = 6, 8
+#: Documents that score less are of low quality.
+LEAST_QUALITY = 0.7
 #: The token that ends a document.
 END_ID = 2
 
@@ -33,6 +39,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that shares passages with others, with their places."""
+    return repeated_passages(_read(spark, folder, "documents"))
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard after growing from six to eight shards of equal bytes."""
     sharded, _ = reshard(_read(spark, folder, "documents").select("doc_id", "text"), OLD_SHARDS, NEW_SHARDS)
@@ -40,6 +51,19 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return number_slots(sharded).select("doc_id", "size", "text_crc32", law.alias("law"), "shard", "slot", grown.alias("grown_shard"))
 
 
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with how much of it is there."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return docs.select("doc_id", find_leaks(docs, _read(spark, folder, "benchmark")).alias("leaks")).select("doc_id", F.inline("leaks"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, and whether its label was kept from the model."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    scored = docs.withColumn("score", quality_score(train_quality(docs, _read(spark, folder, "labels"))))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return near_duplicates(_read(spark, folder, "documents"), shingle=3, distance=3)
@@ -58,3 +82,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words training takes from every document, by its source's target weight."""
     return mix_documents(_read(spark, folder, "documents"))
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a document that has a copy or near copy elsewhere."""
+    return repeated_lines(_read(spark, folder, "documents"))
