@@ -185,17 +185,17 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def _overlapping(terms: np.ndarray, first: np.ndarray, last: np.ndarray, item: np.ndarray, held: np.ndarray, least: float) -> np.ndarray:
-    """Of pairs of a passage and an item, those that share enough weight of terms."""
-    found = []
-    for at in range(0, len(item), 1 << 20):
-        a, b, own = first[at : at + (1 << 20)], last[at : at + (1 << 20)], item[at : at + (1 << 20)]
-        shared = np.zeros(len(a), np.float32)
-        for apart in range(int((b - a).max())):
-            place = a + apart
-            shared += held[own, terms[np.minimum(place, b - 1)]] * (place < b)
-        found.append(shared >= least)
-    return np.concatenate(found or [np.empty(0, bool)])
+def _shared_weight(terms: np.ndarray, first: np.ndarray, last: np.ndarray, item: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """For pairs of a passage and an item, the item's term weight that the passage holds."""
+    found = np.zeros(len(item), np.float32)
+    some = np.flatnonzero(last > first)
+    for at in range(0, len(some), 1 << 16):
+        chosen = some[at : at + (1 << 16)]
+        sizes = last[chosen] - first[chosen]
+        begins = np.cumsum(sizes) - sizes
+        place = np.arange(begins[-1] + sizes[-1]) + np.repeat(first[chosen] - begins, sizes)
+        found[chosen] = np.add.reduceat(held[np.repeat(item[chosen], sizes), terms[place]], begins)
+    return found
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, least_item: float = 0.7, least_answer: float = 0.5) -> Column:
@@ -230,6 +230,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, leas
         terms, ends = _terms(hashes), np.append(starts[1:], len(hashes))
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(firsts))
         block, some = np.repeat(np.arange(len(starts)), ends - starts), telling[terms]
+        passed = np.concatenate([[0], np.cumsum(some)])
         blocks = _sums(space, terms[some], block[some], len(starts))
         seen = set()
         for width, items, wanted, held in groups:
@@ -238,7 +239,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, leas
                 passages[:-apart] += blocks[apart:] * (text[apart:] == text[:-apart])[:, None]
             row, column = np.nonzero(_unit(passages) @ wanted.T >= cosine)
             first, last = starts[row], np.minimum(starts[row] + width * STEP, bounds[text[row] + 1])
-            near = _overlapping(terms, first, last, column, held, 0.2)
+            near = _shared_weight(terms[some], passed[first], passed[last], column, held) >= 0.2
             for doc, begin, end, number in zip(text[row[near]].tolist(), first[near].tolist(), last[near].tolist(), column[near].tolist()):
                 item = items[number]
                 if (doc, item.item_id) in seen:
@@ -261,7 +262,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, leas
         kind = pa.struct([("item_id", pa.int64()), ("matched", pa.float64()), ("answer_matched", pa.float64()), ("word", pa.int32())])
         return pa.array(found, pa.list_(kind))
 
-    return leaks("text")
+    return leaks.asNondeterministic()("text")  # else a filter on the result would search twice
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
