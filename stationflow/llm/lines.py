@@ -59,15 +59,16 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     """
     width = 2 * edits + 1
     band = (1 << width) - 1
-    first = F.split(a, "")
+    # Each character of a travels with those of b within the band, which are laid out once.
     second = F.split(b, "")
-    start = F.struct(*(F.lit(((1 << (e + 1)) - 1) << edits).alias(f"e{e}") for e in range(edits + 1)), F.lit(0).alias("at"))
+    beside = [F.concat(F.array_repeat(F.lit(None).cast("string"), max(0, -d)), F.slice(second, max(0, d) + 1, F.size(second))) for d in range(-edits, edits + 1)]
+    chars = F.slice(F.arrays_zip(F.split(a, ""), *beside), 1, F.char_length(a))
+    start = F.struct(*(F.lit(((1 << (e + 1)) - 1) << edits).alias(f"e{e}") for e in range(edits + 1)))
 
     def step(state: Column, char: Column) -> Column:
-        place = state["at"] + 1
         same = F.lit(0)
-        for bit in range(width):  # diagonal bit - edits: character place + bit - edits of b, counted from 1
-            same = same + F.when(F.get(second, place + bit - edits - 1) == char, 1 << bit).otherwise(0)
+        for bit in range(width):
+            same = same + F.when(char[str(bit + 1)] == char["0"], 1 << bit).otherwise(0)
         rows: list[Column] = []
         for errors in range(edits + 1):
             row = state[f"e{errors}"].bitwiseAND(same)
@@ -75,11 +76,11 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
                 old = state[f"e{errors - 1}"]
                 row = row.bitwiseOR(old).bitwiseOR(F.shiftright(old, 1)).bitwiseOR(F.shiftleft(rows[-1], 1).bitwiseAND(F.lit(band)))
             rows.append(row)
-        return F.struct(*(r.alias(f"e{e}") for e, r in enumerate(rows)), place.alias("at"))
+        return F.struct(*(r.alias(f"e{e}") for e, r in enumerate(rows)))
 
     apart = F.char_length(b) - F.char_length(a) + edits
-    reached = F.aggregate(first, start, step, lambda state: state[f"e{edits}"])
-    return F.when(apart.between(0, width - 1), F.expr("true") & (F.call_function("getbit", reached, apart) == 1)).otherwise(False)
+    reached = F.aggregate(chars, start, step, lambda state: state[f"e{edits}"])
+    return F.when(apart.between(0, width - 1), F.getbit(reached, apart) == 1).otherwise(False)
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
