@@ -25,8 +25,8 @@ SEASONS = {
     "Fall": (9, 10, 11),
 }
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def record_date(text: Column) -> Column:

@@ -17,7 +17,7 @@ HOTTEST_DAYS = 20
 def exact_mean(value: Column, value_scale: int = 1) -> Column:
     """Mean of values with at most ``value_scale`` decimals, summed as exact integers."""
     factor = float(10**value_scale)
-    scaled = F.round(value * F.lit(factor)).cast("bigint")
+    scaled = F.round(value * F.lit(factor)).cast("decimal(20,0)")
     return F.sum(scaled).cast("double") / (F.count(scaled).cast("double") * F.lit(factor))
 
 

@@ -54,7 +54,7 @@ def trailing_mean(value: Column, window, rows: int, value_scale: int = 1) -> Col
     """
     factor = 10**value_scale
     frame = window.rowsBetween(-(rows - 1), Window.currentRow)
-    scaled = F.round(value * F.lit(float(factor))).cast("bigint")
+    scaled = F.round(value * F.lit(float(factor))).cast("decimal(20,0)")  # sums of huge readings exceed a bigint
     total = F.sum(scaled).over(frame).cast("double")
     count = F.count(scaled).over(frame).cast("double")
     return total / (count * F.lit(float(factor)))

@@ -23,6 +23,10 @@ LANDED_FILE = "landed_pages.parquet"
 
 
 def landed_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The landed pages as a stream, whether the table is one file or a folder of part files."""
+    table = table_path(root, "landed_pages")
+    if lake.is_folder(spark, table):
+        return ingest.read_landed_stream(spark, table)
     return ingest.read_landed_stream(spark, root, file_glob=LANDED_FILE)
 
 

@@ -95,8 +95,48 @@ def _clustered(df: DataFrame, partition_by: str | None, key: Sequence[str]) -> D
 def _write_table(df: DataFrame, path: str, partition_by: str | None, key: Sequence[str], mode: str) -> None:
     writer = _clustered(df, partition_by, key).write.mode(mode).option("compression", "snappy")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-    writer.parquet(path)
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+    elif mode == "overwrite" and _exists(df.sparkSession, path):
+        fresh = _staging_path(path)
+        writer.parquet(fresh)
+        _swap_in(df.sparkSession, fresh, path)
+    else:
+        writer.parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as its object."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of part files rather than one file."""
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def _swap_in(spark: SparkSession, fresh: str, path: str) -> None:
+    """Put a completely written folder in a table's place.
+
+    Until then the table keeps its rows, whatever fails. The old copy is set
+    aside first and comes back if the new one can't take its place.
+    """
+    aside = _staging_path(path)
+    fs, table = _file_system(spark, path)
+    _, new = _file_system(spark, fresh)
+    _, old = _file_system(spark, aside)
+    if not fs.rename(table, old):
+        raise OSError(f"{path} can't be replaced")
+    if not fs.rename(new, table):
+        fs.rename(old, table)
+        raise OSError(f"{fresh} can't be moved to {path}")
+    _remove_own_folder(spark, aside)
 
 
 def _write_staging(df: DataFrame, path: str) -> None:
@@ -131,7 +171,8 @@ def _touched_stored(stored: DataFrame, batch: DataFrame, partition_by: str) -> D
         if any(v is None for v in listed):
             cond = cond | F.col(partition_by).isNull()
         return stored.filter(cond)
-    return stored.join(touched, partition_by, "left_semi")
+    # Null equals nothing in the join, so rows without a partition value are added as they are.
+    return stored.join(touched, partition_by, "left_semi").unionByName(stored.filter(F.col(partition_by).isNull()))
 
 
 def upsert(

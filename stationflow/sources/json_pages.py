@@ -20,13 +20,16 @@ PAGE_COLUMNS = ("page_id", "requested_station", "page_offset", "landed_at")
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    body = F.trim(F.col("body"))
-    looks_like_array = body.startswith("[") & body.endswith("]")
-    return pages.select(
-        *PAGE_COLUMNS,
-        "body",
-        F.when(looks_like_array, F.from_json(body, RECORDS_TYPE, JSON_OPTIONS)).alias("_records"),
-    )
+    """Pages with their records, null unless the whole body is one JSON array.
+
+    The parser stops at the end of the first value and ignores what follows, so
+    the body is read as a member of an object and as an element of an array:
+    text behind it breaks one or the other.
+    """
+    member = F.from_json(F.concat(F.lit('{"r":'), "body", F.lit("}")), f"r {RECORDS_TYPE}", JSON_OPTIONS)["r"]
+    element = F.get(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{RECORDS_TYPE}>", JSON_OPTIONS), F.lit(0))
+    whole = F.col("body").rlike(r"^\s*\[") & element.isNotNull()
+    return pages.select(*PAGE_COLUMNS, "body", F.when(whole, member).alias("_records"))
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
