@@ -9,6 +9,8 @@ keeps one bit per diagonal. All of it is column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,12 +52,54 @@ def _probes(line: Column, length: Column) -> Column:
     return F.array_distinct(F.array_compact(F.array(*keys)))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _shared_start(a: Column, b: Column) -> Column:
+    """How many characters two strings share from the start, by halving steps."""
+    most = F.least(F.char_length(a), F.char_length(b))
+    steps = F.transform(F.sequence(F.length(F.bin(most)) - 1, F.lit(0), F.lit(-1)), lambda bit: F.pow(F.lit(2), bit).cast("int"))
+
+    def longer(shared: Column, step: Column) -> Column:
+        same = F.substring(a, shared + 1, step) == F.substring(b, shared + 1, step)
+        return shared + F.when((shared + step <= most) & same, step).otherwise(0)
+
+    return F.aggregate(steps, F.lit(0), longer)
+
+
+def _without_shared_start(pair: Column) -> Column:
+    """Both strings reversed, after what they share at the start is cut off."""
+    rest = lambda text, shared: F.reverse(F.substring(text, shared + 1, F.char_length(text)))
+    return _bound(_shared_start(pair["a"], pair["b"]), lambda n: F.struct(rest(pair["a"], n).alias("a"), rest(pair["b"], n).alias("b")))
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether the edit distance of two strings is at most ``edits``.
 
-    For each number of errors, one bit per diagonal says whether the part of
-    ``a`` read so far can be turned into the part of ``b`` that ends on that
-    diagonal. A character of ``a`` updates all diagonals of the band at once.
+    What both share at their start and end can't change the distance and is cut
+    off. The rest then begins and ends with an edit, so for up to two edits all
+    that lies between must stand unchanged in the other string; most pairs end
+    there, and the others are measured.
+    """
+
+    def measured(pair: Column) -> Column:
+        near = F.abs(F.char_length(pair["a"]) - F.char_length(pair["b"])) <= edits
+        if edits <= 2:
+            near &= F.contains(pair["b"], F.substring(pair["a"], F.lit(2), F.greatest(F.char_length(pair["a"]) - 2, F.lit(0))))
+        return F.when(near, _within_band(pair["a"], pair["b"], edits)).otherwise(False)
+
+    cut = _bound(F.struct(a.alias("a"), b.alias("b")), lambda pair: _bound(_without_shared_start(pair), _without_shared_start))
+    return _bound(cut, measured)
+
+
+def _within_band(a: Column, b: Column, edits: int) -> Column:
+    """Whether the edit distance is at most ``edits``, by one bit per diagonal.
+
+    For each number of errors, a bit says whether the part of ``a`` read so far
+    can be turned into the part of ``b`` that ends on that diagonal. A
+    character of ``a`` updates all diagonals of the band at once.
     """
     width = 2 * edits + 1
     band = (1 << width) - 1
