@@ -10,6 +10,7 @@ keeps one bit per diagonal. All of it is column expressions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,33 +24,66 @@ EDITS = 2
 LEAST_CHARS = 20
 
 
-def _segment(length: Column, number: int) -> tuple[Column, Column]:
-    """Start (from 1) and size of a segment; the last ones take what is left over."""
-    parts = EDITS + 1
-    base, larger = F.floor(length / parts), F.pmod(length, F.lit(parts))
-    before = number * base + F.greatest(larger - (parts - number), F.lit(0))
-    return before.cast("int") + 1, (base + (larger >= parts - number).cast("int")).cast("int")
+#: A segment that more lines post is looked up together with a further one.
+CROWD = 32
+#: Segments looked up together at most. Lines that share so many differ in a tenth of their text or less.
+MOST_SEGMENTS = 6
 
+#: Where a line posts its segments: characters that the other line is shorter, segment, and shift.
+_POSTS = [(0, number, 0) for number in range(EDITS + 1)]
+#: Where a line may hold a segment of one within reach that is as long or shorter.
+_PROBES = [
+    (shorter, number, shift)
+    for shorter in range(EDITS + 1)
+    for number in range(EDITS + 1)
+    for shift in range(max(-number, shorter - EDITS + number), min(number, shorter + EDITS - number) + 1)
+]
 
-def _posted(line: Column, length: Column) -> Column:
-    keys = []
-    for number in range(EDITS + 1):
-        start, size = _segment(length, number)
-        keys.append(F.xxhash64(length, F.lit(number), F.substring(line, start, size)))
-    return F.array(*keys)
 
+def _segments(lines: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
+    """``id``, ``key`` and ``rest`` (the line without the segment) for each place of each line.
 
-def _probes(line: Column, length: Column) -> Column:
-    """Substrings that a line within reach, as long or shorter, may hold as a segment."""
-    keys = []
-    for shorter in range(EDITS + 1):
-        other = length - shorter
-        for number in range(EDITS + 1):
-            start, size = _segment(other, number)
-            left, right = number, EDITS - number
-            for shift in range(max(-left, shorter - right), min(left, shorter + right) + 1):
-                keys.append(F.when(start + shift >= 1, F.xxhash64(other, F.lit(number), F.substring(line, start + shift, size))))
-    return F.array_distinct(F.array_compact(F.array(*keys)))
+    ``lines`` has ``id``, ``line`` and ``found``, the key of the segments that
+    were cut out of the line before.
+    """
+    parts = EDITS + 1
+    each = F.explode(F.array(*(F.struct(*(F.lit(n).alias(name) for n, name in zip(place, ("shorter", "number", "shift")))) for place in places)))
+    placed = lines.select("id", "line", "found", each.alias("place")).select("id", "line", "found", "place.*")
+    length = F.char_length("line") - F.col("shorter")
+    base, longer, after = F.floor(length / parts).cast("int"), F.pmod(length, F.lit(parts)), parts - F.col("number")
+    start = F.col("number") * base + F.greatest(longer - after, F.lit(0)) + 1 + F.col("shift")
+    size = base + (longer >= after).cast("int")
+    rest = F.concat(F.substring("line", F.lit(1), start - 1), F.substring("line", start + size, F.char_length("line")))
+    key = F.xxhash64("found", length, "number", F.substring("line", start, size))
+    return placed.where(start >= 1).select("id", key.alias("key"), rest.alias("rest"))
+
+
+def _meeting_lines(lines: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of ids whose lines share a segment where edits within reach leave it.
+
+    Of two lines that share a segment, what remains is again within reach and
+    shares one. So where a crowd of lines shares a segment, they are compared
+    only if they also share one of the remainder, and so on: no pair within
+    reach is lost, and the pairs of a crowd don't grow with its square.
+    """
+    posting = probing = lines.select("id", "line", F.lit(0).cast("bigint").alias("found"))
+    met = []
+    for depth in range(1, MOST_SEGMENTS + 1):
+        posts, probes = _segments(posting, _POSTS), _segments(probing, _PROBES)
+        crowds = None
+        if depth < MOST_SEGMENTS:
+            crowds = stored(posts.groupBy("key").count().where(F.col("count") > CROWD).select("key"), "crowded-segments")
+            crowds = None if crowds.isEmpty() else crowds
+        alone = posts if crowds is None else posts.join(crowds, "key", "left_anti")
+        both = alone.select("key", F.col("id").alias("a")).join(probes.select("key", F.col("id").alias("b")), "key")
+        met.append(both.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+        if crowds is None:
+            break
+        posting, probing = (
+            stored(side.join(crowds, "key", "left_semi").select("id", F.col("rest").alias("line"), F.col("key").alias("found")), "crowded-lines")
+            for side in (posts, probes)
+        )
+    return reduce(DataFrame.union, met).distinct()
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -147,12 +181,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     merged = _occurrences(docs).groupBy("line").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"))
     lines = stored(merged.select(F.xxhash64("line").alias("id"), "line", "copies", "first_doc"), "distinct-lines")
-    length = F.char_length("line")
-    posted = lines.select("id", F.explode(_posted(F.col("line"), length)).alias("key"))
-    probes = lines.select(F.col("id").alias("other"), F.explode(_probes(F.col("line"), length)).alias("key"))
-    met = posted.join(probes, "key").where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     texts = lines.select("id", "line")
-    pairs = met.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    pairs = _meeting_lines(lines).join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     near = pairs.where(within_edits(F.col("line_a"), F.col("line_b"), EDITS)).select("a", "b")
     named = connected_components(near).toDF("id", "component")
     classed = lines.select("id", "copies", "first_doc").join(named, "id", "left").withColumn("class_id", F.coalesce("component", "id"))
