@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -42,6 +43,8 @@ TABLE_KEYS = {
     "dim_location": (("location_id",), schemas.DIM_LOCATION, False),
     "fact_weather_observations": (OBSERVATION_KEY, schemas.FACT_OBSERVATIONS, True),
 }
+# Tables built from the stored observations of each station.
+DERIVED_TABLES = ("extreme_weather", "weather_signals")
 PUBLISHED_TABLES = tuple(TABLE_KEYS)
 
 CURSOR_SCHEMA = schemas.STATION_CURSORS
@@ -71,6 +74,11 @@ def reference_inputs(spark: SparkSession, root: str) -> Reference:
     )
 
 
+def _work_dir(lake_root: str) -> str:
+    """A folder for one run's intermediate tables."""
+    return f"{lake_root}/_work/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the stored copy.
 
@@ -82,8 +90,14 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def read_published(spark: SparkSession, lake_root: str, table: str) -> DataFrame | None:
+    """A published table, or None before its first load.
+
+    A station whose derived rows have all gone keeps one row without a date in
+    its partition; it is left out here.
+    """
     _, schema, _ = TABLE_KEYS[table]
-    return lake.try_read(spark, lake.table_location(lake_root, table), schema)
+    df = lake.try_read(spark, lake.table_location(lake_root, table), schema)
+    return df.where("date is not null") if df is not None and table in DERIVED_TABLES else df
 
 
 def _upsert_table(lake_root: str, table: str, batch: DataFrame, csv: bool) -> None:
@@ -94,6 +108,43 @@ def _upsert_table(lake_root: str, table: str, batch: DataFrame, csv: bool) -> No
         lake.append_csv(rows, lake.table_location(lake_root, table, fmt="csv"))
 
 
+def _stored_history(spark: SparkSession, lake_root: str, touched: DataFrame) -> DataFrame:
+    """All stored observations of the touched stations, those without a station included."""
+    observations = read_published(spark, lake_root, "weather_data")
+    return observations.join(touched, F.col("station_id").eqNullSafe(F.col("_touched")), "left_semi")
+
+
+def _replace_derived(
+    spark: SparkSession, lake_root: str, table: str, rows: DataFrame, filled: DataFrame, touched: DataFrame
+) -> None:
+    """Replace the touched stations' rows of a derived table with ``rows``.
+
+    ``filled`` names the stations that ``rows`` covers. Overwriting partitions
+    leaves those without new rows as they are, so a stored station that has
+    none left gets a single row without a date.
+    """
+    key, schema, _ = TABLE_KEYS[table]
+    before = read_published(spark, lake_root, table)
+    if before is not None:
+        covered = filled.select(F.col("station_id").alias("_covered")).distinct()
+        stored = before.select(F.col("station_id").alias("_stored")).distinct()
+        emptied = touched.join(covered, F.col("_touched").eqNullSafe(F.col("_covered")), "left_anti").join(
+            stored, F.col("_touched").eqNullSafe(F.col("_stored")), "left_semi"
+        )
+        work = _work_dir(lake_root)
+        markers = materialize(emptied.select(F.col("_touched").alias("station_id")), work)
+        rows = rows.unionByName(markers, allowMissingColumns=True)
+    # Derived tables are built from the observations table, not from themselves,
+    # so they overwrite their station partitions directly, without staging.
+    lake.replace_partitions(rows, lake.table_location(lake_root, table), schema, key=key[1:], staged=False)
+    if before is not None:
+        lake.remove_own_folder(spark, work)
+
+
+def _touched(stations: DataFrame) -> DataFrame:
+    return broadcast_if_small(stations.select(F.col("station_id").alias("_touched")).distinct(), STATIONS_MAX_ROWS)
+
+
 def refresh_signals(
     spark: SparkSession, lake_root: str, touched_stations: DataFrame, rules_df: DataFrame,
     csv: bool = False,
@@ -105,22 +156,28 @@ def refresh_signals(
     they are. With ``csv`` the republished rows are also appended to the CSV
     copy. Returns the recomputed rows.
     """
-    stored = read_published(spark, lake_root, "weather_data")
-    touched = broadcast_if_small(touched_stations.distinct(), STATIONS_MAX_ROWS)
-    history = stored.join(touched, "station_id", "left_semi")
-    recomputed = series.weather_signals(series.drop_missing_values(history), rules_df)
-    # The signals are derived from the observations table, not from themselves,
-    # so they overwrite their station partitions directly, without staging.
-    lake.replace_partitions(
-        recomputed, lake.table_location(lake_root, "weather_signals"), schemas.WEATHER_SIGNALS,
-        key=("datatype", "date"), staged=False,
-    )
+    touched = _touched(touched_stations)
+    values = series.drop_missing_values(_stored_history(spark, lake_root, touched))
+    recomputed = series.weather_signals(values, rules_df)
+    _replace_derived(spark, lake_root, "weather_signals", recomputed, values, touched)
     if csv:
-        republished = read_published(spark, lake_root, "weather_signals").join(touched, "station_id", "left_semi")
+        republished = read_published(spark, lake_root, "weather_signals").join(
+            touched, F.col("station_id").eqNullSafe(F.col("_touched")), "left_semi"
+        )
         lake.append_csv(republished, lake.table_location(lake_root, "weather_signals", fmt="csv"))
     return recomputed
 
 
+def refresh_events(spark: SparkSession, lake_root: str, touched_stations: DataFrame, rules_df: DataFrame) -> None:
+    """Rebuild the extreme events of every touched station from its stored history.
+
+    An event whose observation was revised to a normal or missing value goes.
+    """
+    touched = _touched(touched_stations)
+    events = rules.extreme_events(_stored_history(spark, lake_root, touched), rules_df)
+    _replace_derived(spark, lake_root, "extreme_weather", events, events, touched)
+
+
 def publish_batch(
     spark: SparkSession,
     lake_root: str,
@@ -131,9 +188,10 @@ def publish_batch(
 ) -> bool:
     """Publish the six tables for a batch of current observations.
 
-    ``scope="history"`` recomputes the signals of touched stations over their
-    stored history; ``scope="batch"`` computes them from the batch alone and
-    upserts them, as a per-fetch pipeline would. Returns False (and writes
+    ``scope="history"`` rebuilds the signals and extreme events of touched
+    stations from their stored history, so revised values leave nothing behind;
+    ``scope="batch"`` computes both from the batch alone and upserts them, as a
+    per-fetch pipeline would. Returns False (and writes
     nothing) for an empty batch.
     """
     if scope not in ("history", "batch"):
@@ -141,14 +199,15 @@ def publish_batch(
     if batch.isEmpty():
         return False
     apply_job_conf(spark)
+    events = rules.extreme_events(batch, ref.rules)
     outputs = {
         "weather_data": batch,
-        "extreme_weather": rules.extreme_events(batch, ref.rules),
         "fact_weather_observations": star.build_facts(batch, ref.stations, ref.rules),
         "dim_date": star.build_dim_date(batch),
         "dim_location": star.build_dim_location(ref.stations, ref.lookup),
     }
     if scope == "batch":
+        outputs["extreme_weather"] = events
         outputs["weather_signals"] = series.weather_signals(series.drop_missing_values(batch), ref.rules)
     # The tables are independent given the stored batch, so their jobs run side
     # by side and share the executors instead of queueing one after another.
@@ -157,7 +216,10 @@ def publish_batch(
         for future in done:
             future.result()
     if scope == "history":
-        refresh_signals(spark, lake_root, batch.select("station_id"), ref.rules, csv=csv)
+        refresh_events(spark, lake_root, batch, ref.rules)
+        refresh_signals(spark, lake_root, batch, ref.rules, csv=csv)
+        if csv:
+            lake.append_csv(events, lake.table_location(lake_root, "extreme_weather", fmt="csv"))
     return True
 
 
@@ -185,7 +247,7 @@ def quarantine_records(rejects: DataFrame, path: str) -> dict[str, int]:
 
     Keyed on ``record_id`` (delivery copies share it), so a rerun adds nothing.
     """
-    lake.upsert(rejects, path, ("record_id",), schemas.REJECTED_RECORDS, partition_by=None)
+    lake.upsert(rejects, path, ("record_id",), schemas.REJECTED_RECORDS, partition_by="requested_station")
     stored = lake.try_read(rejects.sparkSession, path, schemas.REJECTED_RECORDS)
     counts = {} if stored is None else {
         r.reason: r.rejected for r in parse.reject_counts(stored).collect()
@@ -200,9 +262,10 @@ def run_full_load(
     """Parse, quarantine, deduplicate and publish everything in ``root``'s raw records."""
     raw = inputs.station_days(spark, root)
     quarantine_records(parse.reject_records(raw), f"{lake_root}/rejects/rejected_records")
-    work = f"{lake_root}/_work/{dt.datetime.now(dt.UTC).strftime('%Y%m%dT%H%M%S%f')}"
+    work = _work_dir(lake_root)
     batch = materialize(current_observations(parse.melt_records(raw)), f"{work}/current")
     publish_batch(spark, lake_root, batch, reference_inputs(spark, root), scope=scope, csv=csv)
+    lake.remove_own_folder(spark, work)
     return published_counts(spark, lake_root)
 
 
@@ -331,7 +394,7 @@ def incremental_step(
     windows = load_windows(cursors, as_of)
     if only_pending:
         windows = windows.filter(F.col("window_start") < F.lit(as_of - dt.timedelta(days=1)))
-    run_dir = f"{lake_root}/_work/{dt.datetime.now(dt.UTC).strftime('%Y%m%dT%H%M%S%f')}"
+    run_dir = _work_dir(lake_root)
     windows = materialize(windows, f"{run_dir}/windows")
     batch = materialize(
         slice_windows(current, windows).select(*schemas.OBSERVATIONS.fieldNames()),
@@ -351,6 +414,8 @@ def incremental_step(
     if log_path:
         lake.upsert(report, log_path, ("station_id", "window_start"), LOG_SCHEMA, partition_by=None)
     _save_cursors(lake_root, windows)
+    for done in ("windows", "slice"):
+        lake.remove_own_folder(spark, f"{run_dir}/{done}")
     return report
 
 
@@ -376,13 +441,12 @@ def run_backfill(
 
     Each run's window rows are appended to a run log in the lake, so a backfill
     stopped after any run resumes from the stored cursors and numbers its runs
-    on from the log. ``max_runs`` stops early (to test resuming).
+    on from the log. The observations are computed anew then, so records that
+    came in since are loaded too. ``max_runs`` stops early (to test resuming).
     """
     ref = reference_inputs(spark, root)
-    current_path = f"{lake_root}/_work/current"
-    current = lake.try_read(spark, current_path, schemas.OBSERVATIONS)
-    if current is None:
-        current = materialize(inputs.current(spark, root), current_path)
+    work = _work_dir(lake_root)
+    current = materialize(inputs.current(spark, root), work)
     log_path = f"{lake_root}/state/runs"
     initial = read_table(spark, root, "station_cursors")
     done_runs = 0
@@ -397,6 +461,7 @@ def run_backfill(
             only_pending=stored is not None, csv=csv, log_path=log_path,
         )
         done_runs += 1
+    lake.remove_own_folder(spark, work)
     log = lake.try_read(spark, log_path, LOG_SCHEMA)
     return numbered_runs(log) if log is not None else spark.createDataFrame([], RUN_SCHEMA)
 

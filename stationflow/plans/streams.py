@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stationflow import schemas
 from stationflow.operators import series
 from stationflow.plans import inputs
-from stationflow.plans.loads import TABLE_KEYS, refresh_signals
+from stationflow.plans.loads import TABLE_KEYS, read_published, refresh_signals
 from stationflow.session import apply_job_conf, new_run_dir
 from stationflow.sinks import lake
 from stationflow.sources.tables import read_table, table_path
@@ -98,5 +98,5 @@ def signals_history_refresh(spark: SparkSession, root: str) -> DataFrame:
     touched.write.mode("overwrite").parquet(touched_path)
     touched = spark.read.parquet(touched_path)
     refresh_signals(spark, lake_root, touched.select("station_id"), rules_df)
-    signals = lake.try_read(spark, lake.table_location(lake_root, "weather_signals"), signal_schema)
+    signals = read_published(spark, lake_root, "weather_signals")
     return signals.join(touched, ["station_id", "datatype"], "left_semi").select(*signal_schema.fieldNames())

@@ -124,19 +124,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def _swap_in(spark: SparkSession, fresh: str, path: str) -> None:
     """Put a completely written folder in a table's place.
 
-    Until then the table keeps its rows, whatever fails. The old copy is set
-    aside first and comes back if the new one can't take its place.
+    Until then the table keeps its rows, whatever fails. The old copy is moved
+    to ``_replaced`` beside the table and comes back if the new one can't take
+    its place. It is never deleted here: earlier runs wrote it.
     """
-    aside = _staging_path(path)
+    aside = _staging_path(path, "_replaced")
     fs, table = _file_system(spark, path)
     _, new = _file_system(spark, fresh)
     _, old = _file_system(spark, aside)
+    fs.mkdirs(old.getParent())
     if not fs.rename(table, old):
         raise OSError(f"{path} can't be replaced")
     if not fs.rename(new, table):
         fs.rename(old, table)
         raise OSError(f"{fresh} can't be moved to {path}")
-    _remove_own_folder(spark, aside)
 
 
 def _write_staging(df: DataFrame, path: str) -> None:
@@ -147,13 +148,13 @@ def _write_staging(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _staging_path(path: str) -> str:
+def _staging_path(path: str, folder: str = "_staging") -> str:
     parent, _, name = path.rstrip("/").rpartition("/")
-    return f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{parent}/{folder}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this run created; other paths are never removed."""
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run created; other paths are never removed."""
     try:
         jvm = spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -225,7 +226,7 @@ def upsert(
     _write_staging(merged, staging)
     staged = spark.read.schema(schema).parquet(staging).select(*columns)
     _write_table(staged, path, partition_by, key, "overwrite")
-    _remove_own_folder(spark, staging)
+    remove_own_folder(spark, staging)
     if not audit:
         return None
     final = spark.read.schema(schema).parquet(path).count()
@@ -257,4 +258,4 @@ def replace_partitions(df: DataFrame, path: str, schema: StructType, partition_b
         _write_table(staged, path, partition_by, key, "overwrite")
         if csv_path:
             append_csv(staged, csv_path)
-    _remove_own_folder(spark, staging)
+    remove_own_folder(spark, staging)

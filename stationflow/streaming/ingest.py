@@ -107,10 +107,10 @@ def read_landed_stream(spark: SparkSession, landing_dir: str, file_glob: str = "
 
 def quarantine_batch(pages: DataFrame, rejects_root: str) -> None:
     """Upsert a micro-batch's malformed pages and undated records into their reject tables."""
-    lake.upsert(malformed_pages(pages), f"{rejects_root}/pages", ("page_id",), PAGE_REJECTS, partition_by=None)
+    lake.upsert(malformed_pages(pages), f"{rejects_root}/pages", ("page_id",), PAGE_REJECTS, partition_by="requested_station")
     lake.upsert(
         undated_records(pages), f"{rejects_root}/records", ("page_id", "ordinal"), RECORD_REJECTS,
-        partition_by=None,
+        partition_by="requested_station",
     )
 
 

@@ -93,6 +93,25 @@ def test_history_scope_keeps_streaks_across_batches(spark, workdir):
     assert [s.rolling_avg_7d for s in signals] == [40.0, 40.5, 41.0]
 
 
+def test_revised_values_leave_nothing_behind(spark, workdir):
+    lake_root = f"{workdir}/lake"
+    for number, text in enumerate(("400", "200", None, "410")):
+        root = write_inputs(spark, f"{workdir}/{number}", [record("2024-06-01", TMAX=text)])
+        loads.run_full_load(spark, root, lake_root, csv=False)
+        loads.run_full_load(spark, root, f"{workdir}/fresh{number}", csv=False)
+        for table in ("weather_data", "extreme_weather", "weather_signals", "fact_weather_observations"):
+            fresh = loads.read_published(spark, f"{workdir}/fresh{number}", table)
+            assert table_rows(spark, lake_root, table) == ([] if fresh is None else sorted(map(tuple, fresh.collect()))), (text, table)
+
+
+def test_backfill_ignores_a_half_written_copy_and_loads_new_records(spark, workdir):
+    lake_root = f"{workdir}/lake"
+    spark.createDataFrame([], schemas.OBSERVATIONS).write.parquet(f"{lake_root}/_work/current")
+    loads.run_backfill(spark, write_inputs(spark, f"{workdir}/a", FIXTURE_RECORDS[:1]), lake_root, max_runs=1, csv=False)
+    loads.run_backfill(spark, write_inputs(spark, f"{workdir}/b", FIXTURE_RECORDS), lake_root, csv=False)
+    assert loads.read_published(spark, lake_root, "weather_data").count() == 9
+
+
 def test_upsert_new_rows_win_and_empty_batch_is_skipped(spark, workdir):
     path = f"{workdir}/table"
     day = dt.date(2024, 1, 1)
