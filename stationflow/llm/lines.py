@@ -26,8 +26,8 @@ LEAST_CHARS = 20
 
 #: A segment that more lines post is looked up together with a further one.
 CROWD = 32
-#: Segments looked up together at most. Lines that share so many differ in a tenth of their text or less.
-MOST_SEGMENTS = 6
+#: Segments looked up together at most. Lines that share so many have over two thirds of their text in common.
+MOST_SEGMENTS = 3
 
 #: Where a line posts its segments: characters that the other line is shorter, segment, and shift.
 _POSTS = [(0, number, 0) for number in range(EDITS + 1)]
@@ -63,8 +63,9 @@ def _meeting_lines(lines: DataFrame) -> DataFrame:
 
     Of two lines that share a segment, what remains is again within reach and
     shares one. So where a crowd of lines shares a segment, they are compared
-    only if they also share one of the remainder, and so on: no pair within
-    reach is lost, and the pairs of a crowd don't grow with its square.
+    only if they also share one of the remainder, and so on. No pair within
+    reach is lost, and lines with just a phrase in common don't meet. Lines
+    that are copies of each other but for a few words still do.
     """
     posting = probing = lines.select("id", "line", F.lit(0).cast("bigint").alias("found"))
     met = []

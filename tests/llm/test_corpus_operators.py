@@ -164,7 +164,9 @@ def distance(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_line_classes_equal_brute_force(spark, empty):
+@pytest.mark.parametrize("crowd", [lines.CROWD, 2])
+def test_line_classes_equal_brute_force(spark, empty, monkeypatch, crowd):
+    monkeypatch.setattr(lines, "CROWD", crowd)
     draw, texts = random.Random(6), []
     seeds = [made_up(draw, 4) for _ in range(12)]
     for n in range(60):
