@@ -4,7 +4,8 @@ Passages of all documents are weighted by TF-IDF and decomposed by a randomised
 SVD. In the space of its directions, passages near a benchmark item by cosine
 are candidates. For these the longest common subsequence of words says how much
 of the item stands in the document, so reworded copies are found as well, and
-the item's last sentence, its answer, is checked on its own.
+the item's last sentence, its answer, is checked on its own. Long items are
+retrieved by their parts and then compared whole.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ TERMS = 1 << TERM_BITS
 STEP, SHORT, LONG = 8, 2, 4
 #: Items of more words are compared with long passages.
 SHORT_ITEM = 24
+#: Items of more words are looked for in parts, as a passage holds too little of the whole.
+LONG_ITEM = 64
 #: Words below this share of the largest term weight are left out of passages,
 #: as they stand in texts of any kind.
 LEAST_WEIGHT = 0.55
-#: Items with fewer telling words than this keep all of theirs.
+#: Items and parts with fewer telling words than this keep all of theirs.
 TELLING = 5
 #: Rows of the sketch that travel together.
 ROWS = 512
@@ -115,8 +118,8 @@ def term_weights(docs: DataFrame, items: list[Item]) -> np.ndarray:
         counts[row.term] = row.n  # the last entry, term -1, is the number of passages
     weights = np.log1p(max(counts[-1], 1) / np.maximum(counts[:-1], 1))
     telling = weights >= LEAST_WEIGHT * weights[counts[:-1] > 0].max(initial=0)
-    for item in items:
-        terms = _terms(item.words)
+    for part in (part for item in items for _, part in item.parts()):
+        terms = _terms(part)
         if telling[terms].sum() < TELLING:
             telling = telling.copy()
             telling[terms] = True
@@ -151,6 +154,11 @@ class Item:
     words: np.ndarray
     answer: np.ndarray
 
+    def parts(self) -> list[tuple[int, np.ndarray]]:
+        """Parts of near equal length, up to ``LONG_ITEM`` words, each with its first word's place."""
+        parts = np.array_split(self.words, -(-len(self.words) // LONG_ITEM))
+        return list(zip(np.cumsum([0, *map(len, parts[:-1])]).tolist(), parts))
+
 
 def benchmark_items(benchmark: DataFrame) -> list[Item]:
     """The items of a benchmark that have words; the last sentence is the answer.
@@ -207,19 +215,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, leas
     (those shares) and ``word``, near which the item begins; an item is given
     once per text. Null and empty texts, and an empty benchmark, give none.
 
-    Candidates by cosine that share less than a fifth of the item's term
-    weight are dropped before their words are compared.
+    Items of over ``LONG_ITEM`` words are retrieved by each of their parts.
+    Candidates by cosine that share less than a fifth of the item's or part's
+    term weight are dropped before the words of the whole item are compared.
     """
     items = benchmark_items(benchmark)
     weights = term_weights(docs, items)
     space, groups = latent_space(docs, weights), []
-    for width, chosen in ((SHORT, [i for i in items if len(i.words) <= SHORT_ITEM]), (LONG, [i for i in items if len(i.words) > SHORT_ITEM])):
+    parts = [(item, place, _terms(words)) for item in items for place, words in item.parts()]
+    for width, chosen in ((SHORT, [p for p in parts if len(p[2]) <= SHORT_ITEM]), (LONG, [p for p in parts if len(p[2]) > SHORT_ITEM])):
         if chosen:
             held = np.zeros((len(chosen), TERMS), np.float32)
-            for n, item in enumerate(chosen):
-                terms = _terms(item.words)
+            for n, (_, _, terms) in enumerate(chosen):
                 held[n, terms] = weights[terms] / weights[terms].sum()
-            groups.append((width, chosen, _unit(np.stack([space[_terms(i.words)].sum(axis=0) for i in chosen])), held))
+            wanted = _unit(np.stack([space[terms].sum(axis=0) for _, _, terms in chosen]))
+            groups.append((width, [(item, place) for item, place, _ in chosen], wanted, held))
     shared = docs.sparkSession.sparkContext.broadcast((space, groups, weights > 0))
 
     def search(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, dict]]:
@@ -233,7 +243,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, leas
         passed = np.concatenate([[0], np.cumsum(some)])
         blocks = _sums(space, terms[some], block[some], len(starts))
         seen = set()
-        for width, items, wanted, held in groups:
+        for width, parts, wanted, held in groups:
             passages = blocks.copy()
             for apart in range(1, width):
                 passages[:-apart] += blocks[apart:] * (text[apart:] == text[:-apart])[:, None]
@@ -241,7 +251,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, leas
             first, last = starts[row], np.minimum(starts[row] + width * STEP, bounds[text[row] + 1])
             near = _shared_weight(terms[some], passed[first], passed[last], column, held) >= 0.2
             for doc, begin, end, number in zip(text[row[near]].tolist(), first[near].tolist(), last[near].tolist(), column[near].tolist()):
-                item = items[number]
+                item, place = parts[number]
                 if (doc, item.item_id) in seen:
                     continue
                 region = hashes[max(bounds[doc], begin - len(item.words)) : min(bounds[doc + 1], end + len(item.words))].tolist()
@@ -249,7 +259,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, leas
                 answer = common_subsequence(item.answer.tolist(), region) / max(1, len(item.answer))
                 if matched >= least_item and (answer >= least_answer or not len(item.answer)):
                     seen.add((doc, item.item_id))
-                    yield doc, {"item_id": item.item_id, "matched": matched, "answer_matched": answer, "word": int(begin - bounds[doc])}
+                    yield doc, {"item_id": item.item_id, "matched": matched, "answer_matched": answer, "word": int(max(0, begin - place - bounds[doc]))}
 
     @F.arrow_udf("array<struct<item_id:bigint,matched:double,answer_matched:double,word:int>>")
     def leaks(texts: pa.Array) -> pa.Array:

@@ -130,6 +130,19 @@ def test_leaks_are_found_and_paraphrases_too(spark, docs, empty):
     assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_long_items_are_found_whole(spark, docs):
+    draw = random.Random(14)
+    items = [made_up(draw, n - 6) + ". " + made_up(draw, 6) for n in (65, 200, 500)]
+    reworded = [" ".join(w if n % 5 else "other" for n, w in enumerate(t.split())) for t in items]
+    halves = [" ".join(t.split()[: len(t.split()) // 2]) for t in items]  # too little of an item to count
+    extra = [(900 + n, made_up(draw, 300) + " " + t + " " + made_up(draw, 300), None, None, None, None, None) for n, t in enumerate(items + reworded + halves)]
+    every = docs.union(spark.createDataFrame(extra, DOCS))
+    leaks = decontaminate.find_leaks(every, spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string"))
+    found = every.select("doc_id", leaks.alias("leaks")).where("size(leaks) > 0").collect()
+    assert {(r.doc_id, x.item_id) for r in found for x in r.leaks} == {(900 + n, n % 3) for n in range(6)}
+    assert all(abs(x.word - 300) <= 64 for r in found for x in r.leaks)
+
+
 def test_quality_is_learned_from_other_documents(spark, empty):
     draw = random.Random(5)
     rows = [(n, made_up(draw, 80) if n % 2 else " ".join(w + "!!" for w in made_up(draw, 80).upper().split())) for n in range(400)]
