@@ -20,7 +20,7 @@ from stationflow.llm.storage import stored
 
 #: Edits by which lines of one class may differ.
 EDITS = 2
-#: Shorter lines, such as headings, repeat in any text and are left alone.
+#: Shorter lines are matched only exactly, as two edits make other words of them.
 LEAST_CHARS = 20
 
 
@@ -164,15 +164,16 @@ def _within_band(a: Column, b: Column, edits: int) -> Column:
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     split = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return split.where(F.char_length("line") >= LEAST_CHARS)
+    return split.where("line <> ''")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Every line that has a copy or near copy elsewhere.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Lines of
-    ``LEAST_CHARS`` or more characters belong to one class when edits of at
-    most ``EDITS`` characters at a time lead from one to the other. Returns
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Equal lines
+    belong to one class. So do lines of ``LEAST_CHARS`` or more characters when
+    edits of at most ``EDITS`` characters at a time lead from one to the other.
+    Empty lines only part the others and belong to none. Returns
     ``doc_id``, ``line_no`` (from 0), ``class_id`` and ``kept``, true for the
     first line of its class by document and place. Null texts and rows without
     an id have no lines; rows that share an id are one document.
@@ -183,7 +184,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     merged = _occurrences(docs).groupBy("line").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"))
     lines = stored(merged.select(F.xxhash64("line").alias("id"), "line", "copies", "first_doc"), "distinct-lines")
     texts = lines.select("id", "line")
-    pairs = _meeting_lines(lines).join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    pairs = _meeting_lines(lines.where(F.char_length("line") >= LEAST_CHARS)).join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     near = pairs.where(within_edits(F.col("line_a"), F.col("line_b"), EDITS)).select("a", "b")
     named = connected_components(near).toDF("id", "component")
     classed = lines.select("id", "copies", "first_doc").join(named, "id", "left").withColumn("class_id", F.coalesce("component", "id"))

@@ -197,6 +197,7 @@ def test_line_classes_equal_brute_force(spark, empty, monkeypatch, crowd):
             break
         group = new
     classes = {g: {n for n in range(60) if group[n] == g} for g in set(group) if group.count(g) > 1}
+    classes["short"] = set(range(60))
     got: dict[int, set[int]] = {}
     for row in found:
         got.setdefault(row.class_id, set()).add(row.doc_id)
