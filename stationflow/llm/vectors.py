@@ -4,13 +4,15 @@ Every pass draws random hyperplanes, gives each vector the bits of the sides it
 lies on, and sorts all vectors by these bits read as one long number. Similar
 vectors share long prefixes in some of the passes and so come close together,
 where a bounded window of neighbours is compared exactly. Links of all passes
-together connect the near-duplicate groups; links are then counted within the
-groups, which needs no list of pairs.
+together connect the near-duplicate groups. The more alike the vectors of a
+label are, the more passes it takes, so passes go on until they connect nothing
+new. Links are then counted within the groups, which needs no list of pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +46,7 @@ def _ints(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return batch.column(name).to_numpy(zero_copy_only=False)
 
 
-def _sort_keys(passes: int, seed: int):
+def _sort_keys(passes: int, seed: int, turn: int):
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -52,7 +54,7 @@ def _sort_keys(passes: int, seed: int):
             for dims in np.unique(sizes).tolist():
                 same = batch.filter(pa.array(sizes == dims))
                 if dims not in planes:
-                    planes[dims] = np.random.default_rng([seed, dims]).standard_normal((dims, passes * KEY_BITS)).astype(np.float32)
+                    planes[dims] = np.random.default_rng([seed, dims, turn]).standard_normal((dims, passes * KEY_BITS)).astype(np.float32)
                 sides = (_unit(same, "embedding", dims).astype(np.float32) @ planes[dims] > 0).reshape(-1, passes, KEY_BITS)
                 values = sides @ (1 << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64))
                 keyed = pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), passes).cast(pa.list_(pa.int64()))
@@ -106,7 +108,7 @@ def _count_links(threshold: float):
     return count
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, passes: int = 24, window: int = 64, seed: int = 7) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, passes: int = 12, window: int = 64, seed: int = 7) -> DataFrame:
     """Links and groups of vectors with equal labels and cosine ``threshold`` or more.
 
     ``vectors`` has ``vec_id``, ``embedding`` (array of numbers) and ``label``
@@ -119,9 +121,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, passes:
     or non-finite components and those of other lengths link with nothing.
 
     Exact copies are merged first, so a vector that makes up a third of the
-    table is one row in every pass. A link is missed only if its vectors lie
-    more than ``window`` places apart in all ``passes`` and no other links
-    connect them.
+    table is one row in every pass. Passes are made ``passes`` at a time, at
+    least twice, until all of one time connect no further groups. A link is
+    missed only if its vectors lie more than ``window`` places apart in every
+    pass made and no other links connect them.
     """
     usable = F.expr(
         "vec_id is not null and label is not null and size(embedding) > 0"
@@ -133,17 +136,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, passes:
         rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).withColumn("dims", F.size("embedding")),
         "distinct-vectors",
     )
-    columns = "id bigint, label bigint, dims int, embedding array<{}>, keys array<bigint>".format(dict(distinct.dtypes)["embedding"][6:-1])
-    keyed = distinct.select("id", "label", "dims", "embedding").mapInArrow(_sort_keys(passes, seed), columns)
-    ordered = (
-        keyed.select("id", "label", "dims", "embedding", F.posexplode("keys").alias("pass", "key"))
-        .repartitionByRange("pass", "label", "dims", "key", "id")
-        .sortWithinPartitions("pass", "label", "dims", "key", "id")
-    )
-    groups = connected_components(ordered.mapInArrow(_window_links(threshold, window), "a bigint, b bigint"))
-    members = stored(distinct.join(groups.toDF("id", "component"), "id"), "grouped-vectors")
+    groups = _linked_groups(distinct.select("id", "label", "dims", "embedding"), threshold, passes, window, seed)
+    members = stored(distinct.join(groups, "id"), "grouped-vectors")
     links = _links_within(members, threshold)
-    found = distinct.join(links, "id", "left").join(groups.toDF("id", "component"), "id", "left").select(
+    found = distinct.join(links, "id", "left").join(groups, "id", "left").select(
         "label", "embedding",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),
@@ -153,6 +149,28 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, passes:
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _linked_groups(vectors: DataFrame, threshold: float, passes: int, window: int, seed: int) -> DataFrame:
+    """``id, component`` of all linked vectors, by passes until a whole turn of them connects nothing new."""
+    columns = "id bigint, label bigint, dims int, embedding {}, keys array<bigint>".format(dict(vectors.dtypes)["embedding"])
+    groups = None
+    for turn in count():
+        keyed = vectors.mapInArrow(_sort_keys(passes, seed, turn), columns)
+        ordered = (
+            keyed.select("id", "label", "dims", "embedding", F.posexplode("keys").alias("pass", "key"))
+            .repartitionByRange("pass", "label", "dims", "key", "id")
+            .sortWithinPartitions("pass", "label", "dims", "key", "id")
+        )
+        links = ordered.mapInArrow(_window_links(threshold, window), "a bigint, b bigint")
+        if groups is not None:
+            named = links.distinct().join(groups.toDF("a", "of_a"), "a", "left").join(groups.toDF("b", "of_b"), "b", "left")
+            between = named.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).where("a <> b")
+            fresh = stored(between.distinct(), "further-links")
+            if fresh.isEmpty():
+                return groups
+            links = fresh.union(groups)
+        groups = connected_components(links).toDF("id", "component")
+
+
 def _links_within(members: DataFrame, threshold: float) -> DataFrame:
     """``id, links`` for the members of each component, compared block by block."""
     sizes = stored(members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "group-sizes")

@@ -63,6 +63,19 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[n].n_links == 0 and found[n].component_id == n and found[n].kept for n in range(200, 207))
 
 
+def test_links_of_a_dense_label_are_found(spark):
+    draw = np.random.default_rng(12)
+    noise = lambda rows, size: size * draw.standard_normal((rows, 32)) / 32**0.5
+    rows = np.eye(32)[0] + noise(6000, 0.33)
+    rows[:400] = rows[400:800] + noise(400, 0.15)
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    data = spark.createDataFrame([(n, r.tolist(), 1) for n, r in enumerate(rows)], "vec_id bigint, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(data, window=4).collect()}
+    assert links.sum() >= 700 and all(found[n] <= links[n] for n in found)
+    assert sum(found.values()) >= 0.99 * links.sum()
+
+
 def test_token_files_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
