@@ -180,6 +180,22 @@ def test_repeated_passages(docs, empty):
     assert substrings.repeated_passages(empty).count() == 0
 
 
+def test_phrases_of_several_documents_are_no_passage(spark):
+    draw = random.Random(15)
+    sources = [made_up(draw, 60) for _ in range(80)]
+    mixed = []
+    for n in range(0, 80, 4):  # invented texts, put together from whole chunks of four others, under 16 words each
+        parts = []
+        for text in sources[n : n + 4]:
+            data = np.frombuffer(text.encode(), np.uint8)
+            ends = substrings.chunk_ends(data, np.array([0, len(data)])).tolist()
+            last = next(e for e in ends[2:] if e - ends[1] >= 50)
+            parts.append(text[ends[1] : last] if len(text[ends[1] : last].split()) < 16 else "")
+        mixed.append("".join(parts))
+    found = substrings.repeated_passages(spark.createDataFrame(list(enumerate(sources + mixed)), "doc_id bigint, text string"))
+    assert found.count() == 0
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
