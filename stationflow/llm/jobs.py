@@ -15,7 +15,9 @@ from stationflow.llm.decontaminate import find_leaks
 from stationflow.llm.lines import repeated_lines
 from stationflow.llm.mixing import mix_documents
 from stationflow.llm.quality import held_out, quality_score, train_quality
+from stationflow.llm.ranked_search import search_documents
 from stationflow.llm.resharding import number_slots, reshard
+from stationflow.llm.sentence_pieces import encoded_and_decoded
 from stationflow.llm.simhash import near_duplicates
 from stationflow.llm.substrings import repeated_passages
 from stationflow.llm.token_files import tokenize_documents
@@ -87,3 +89,16 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of a document that has a copy or near copy elsewhere."""
     return repeated_lines(_read(spark, folder, "documents"))
+
+
+def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's SentencePiece ids and of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encoded_and_decoded(_read(spark, folder, "documents"), model)
+    size = (F.octet_length("ids") / 4).cast("bigint")
+    return encoded.select("doc_id", size.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by weighted terms."""
+    return search_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), k=20)
