@@ -18,6 +18,7 @@ RECORD_KEYS = ("DATE", "STATION")
 
 MISSING_DATE = "missing_date"
 INVALID_DATE = "invalid_date"
+MALFORMED_PAGE = "malformed_page"
 
 
 def _date_text(record: Column) -> Column:
@@ -67,6 +68,15 @@ def melt_records(
     )
 
 
+def observed_days(raw: DataFrame, record_col: str = "record", requested_col: str = "requested_station") -> DataFrame:
+    """Station and date of every record that holds at least one measurement, null values included."""
+    record = F.col(record_col)
+    measured = F.size(F.array_except(F.map_keys(record), F.array(*map(F.lit, RECORD_KEYS)))) > 0
+    return raw.where(measured).select(
+        station_of(record, F.col(requested_col)).alias("station_id"), record_date(_date_text(record)).alias("date")
+    ).where("date is not null")
+
+
 def reject_records(
     raw: DataFrame,
     record_col: str = "record",
@@ -91,6 +101,26 @@ def reject_records(
     )
 
 
+def rejects_by_station(records: DataFrame, landed_records: DataFrame, pages: DataFrame) -> DataFrame:
+    """Rejects of both feeds per requested station, reason and month of arrival.
+
+    ``records`` has ``record_id`` and ``fetched_at``, ``landed_records`` has
+    ``page_id``, ``ordinal`` and ``landed_at`` (both with ``reason``), ``pages``
+    are malformed pages with ``page_id`` and ``landed_at``. Copies of a delivery
+    count once. They are dropped after the rejects are found, so only rejects
+    are shuffled.
+    """
+    both = [
+        records.dropDuplicates(["record_id"]).select("requested_station", "reason", F.col("fetched_at").alias("at")),
+        landed_records.dropDuplicates(["page_id", "ordinal"]).select("requested_station", "reason", F.col("landed_at").alias("at")),
+        pages.dropDuplicates(["page_id"]).select("requested_station", F.lit(MALFORMED_PAGE).alias("reason"), F.col("landed_at").alias("at")),
+    ]
+    every = both[0].unionByName(both[1]).unionByName(both[2])
+    return every.groupBy("requested_station", "reason", F.trunc("at", "month").alias("fetch_month")).agg(
+        F.count(F.lit(1)).alias("rejects"), F.max("at").alias("last_reject_at")
+    )
+
+
 def reject_counts(rejects: DataFrame) -> DataFrame:
     """Number of rejected records per reason."""
     return rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("rejected"))

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from stationflow.operators.joins import STATIONS_MAX_ROWS, broadcast_if_small
 
@@ -171,3 +172,41 @@ def check_ranges(signals: DataFrame) -> DataFrame:
             ("_streak", "weather_signals", "range", "consecutive_days", ERROR),
         ],
     )
+
+
+#: Numbers that differ by less are the same signal.
+SIGNAL_TOLERANCE = 1e-9
+
+
+def compare_signals(before: DataFrame, stored: DataFrame, recomputed: DataFrame, tolerance: float = SIGNAL_TOLERANCE) -> DataFrame:
+    """Per station, on how many observations signal tables disagree.
+
+    ``changed_rows`` compares ``before`` with ``recomputed``, ``differing_rows``
+    compares ``stored`` with it. Two tables disagree on an observation that only
+    one of them has, that one has more often, or where any column differs,
+    numbers by more than ``tolerance``. The tables are laid over one another and
+    grouped by observation, which takes one shuffle and no join.
+    """
+    key = ("station_id", "datatype", "date")
+    columns = [f for f in recomputed.schema.fields if f.name not in key]
+    tables = {"b": before, "s": stored, "r": recomputed}
+    every = None
+    for name, table in tables.items():
+        marked = table.select(*key, *(f.name for f in columns), F.lit(name).alias("_table"))
+        every = marked if every is None else every.unionByName(marked)
+    per_table = [F.count_if(F.col("_table") == name).alias(f"_n_{name}") for name in tables]
+    per_table += [F.max(F.when(F.col("_table") == name, F.col(f.name))).alias(f"{f.name}_{name}") for name in tables for f in columns]
+
+    def disagree(one: str, other: str) -> Column:
+        found = F.col(f"_n_{one}") != F.col(f"_n_{other}")
+        for f in columns:
+            a, b = F.col(f"{f.name}_{one}"), F.col(f"{f.name}_{other}")
+            apart = F.abs(a - b) > tolerance if isinstance(f.dataType, NumericType) else a != b
+            found = found | F.coalesce(apart, a.isNull() != b.isNull())
+        return found
+
+    compared = every.groupBy(*key).agg(*per_table).select("station_id", "_n_r", disagree("b", "r").alias("_changed"), disagree("s", "r").alias("_differs"))
+    counts = compared.groupBy("station_id").agg(
+        F.sum("_n_r").alias("signal_rows"), F.count_if("_changed").alias("changed_rows"), F.count_if("_differs").alias("differing_rows")
+    )
+    return counts.withColumn("status", F.when(F.col("differing_rows") == 0, "pass").otherwise("fail"))

@@ -75,6 +75,55 @@ def extreme_events(observations: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+#: How a threshold in a published unit becomes one in the rules' unit (degrees C, mm, m/s).
+UNIT_CONVERSIONS = {
+    "F": lambda threshold: (threshold - 32) * 5 / 9,
+    "inches": lambda threshold: threshold * 25.4,
+    "mph": lambda threshold: threshold * 0.44704,
+}
+#: Datatypes whose published threshold is a lower bound.
+LOW_EXTREMES = ("TMIN",)
+
+
+def reconcile_thresholds(values: DataFrame, published: DataFrame, rules: DataFrame) -> DataFrame:
+    """Published thresholds beside the configured bounds, and what each calls extreme.
+
+    ``published`` has ``datatype``, ``threshold`` and ``unit``. Its thresholds are
+    converted to the rules' units and rounded to four decimals; an unknown unit
+    gives null. Datatypes that only one source has keep the other side null and
+    its count 0. Values are first reduced to one count per datatype and value.
+    """
+    converted = F.lit(None).cast("double")
+    for unit, convert in UNIT_CONVERSIONS.items():
+        converted = F.when(F.col("unit") == unit, F.round(convert(F.col("threshold")), 4)).otherwise(converted)
+    low = F.col("datatype").isin(*LOW_EXTREMES)
+    sources = published.select("datatype", converted.alias("reference_threshold")).join(
+        rules.select("datatype", F.when(low, F.col("below")).otherwise(F.col("above")).alias("configured_threshold")),
+        "datatype", "full_outer",
+    )
+    per_value = values.groupBy("datatype", "value").agg(F.count(F.lit(1)).alias("_n"))
+    joined = per_value.join(broadcast_if_small(sources, RULES_MAX_ROWS), "datatype", "inner")
+
+    def beyond(threshold: str) -> Column:
+        value, bound = F.col("value"), F.col(threshold)
+        return F.coalesce(F.when(low, value < bound).otherwise(value > bound), F.lit(False))
+
+    def counted(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_n")).otherwise(0))
+
+    reference, configured = beyond("reference_threshold"), beyond("configured_threshold")
+    counts = joined.groupBy("datatype").agg(
+        counted(reference).alias("reference_extremes"),
+        counted(configured).alias("configured_extremes"),
+        counted(reference & configured).alias("common_extremes"),
+    )
+    filled = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("reference_extremes", "configured_extremes", "common_extremes")]
+    return sources.join(counts, "datatype", "left").select(
+        "datatype", F.when(low, "below").otherwise("above").alias("condition"),
+        "reference_threshold", "configured_threshold", *filled,
+    )
+
+
 def compare_rule_sets(values: DataFrame, rules: DataFrame) -> DataFrame:
     """Observations and breaches per rule set and datatype.
 

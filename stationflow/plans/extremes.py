@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import rules
 from stationflow.plans import inputs
+from stationflow.sources.seed import threshold_seed
 from stationflow.sources.tables import read_table
 
 
@@ -31,3 +32,9 @@ def extreme_events(spark: SparkSession, root: str) -> DataFrame:
 def rules_preset_compare(spark: SparkSession, root: str) -> DataFrame:
     """How many observations each rule set flags, per datatype."""
     return rules.compare_rule_sets(inputs.values(spark, root), read_table(spark, root, "threshold_rules"))
+
+
+def reconcile_threshold_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Published thresholds against the configured rules: both in one unit, with what each calls extreme."""
+    published = threshold_seed(read_table(spark, root, "reference_thresholds"))
+    return rules.reconcile_thresholds(inputs.values(spark, root), published, inputs.standard_rules(spark, root))

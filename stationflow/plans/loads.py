@@ -74,7 +74,7 @@ def reference_inputs(spark: SparkSession, root: str) -> Reference:
     )
 
 
-def _work_dir(lake_root: str) -> str:
+def work_dir(lake_root: str) -> str:
     """A folder for one run's intermediate tables."""
     return f"{lake_root}/_work/{uuid.uuid4().hex}"
 
@@ -131,7 +131,7 @@ def _replace_derived(
         emptied = touched.join(covered, F.col("_touched").eqNullSafe(F.col("_covered")), "left_anti").join(
             stored, F.col("_touched").eqNullSafe(F.col("_stored")), "left_semi"
         )
-        work = _work_dir(lake_root)
+        work = work_dir(lake_root)
         markers = materialize(emptied.select(F.col("_touched").alias("station_id")), work)
         rows = rows.unionByName(markers, allowMissingColumns=True)
     # Derived tables are built from the observations table, not from themselves,
@@ -262,7 +262,7 @@ def run_full_load(
     """Parse, quarantine, deduplicate and publish everything in ``root``'s raw records."""
     raw = inputs.station_days(spark, root)
     quarantine_records(parse.reject_records(raw), f"{lake_root}/rejects/rejected_records")
-    work = _work_dir(lake_root)
+    work = work_dir(lake_root)
     batch = materialize(current_observations(parse.melt_records(raw)), f"{work}/current")
     publish_batch(spark, lake_root, batch, reference_inputs(spark, root), scope=scope, csv=csv)
     lake.remove_own_folder(spark, work)
@@ -371,6 +371,23 @@ def numbered_runs(log: DataFrame) -> DataFrame:
     )
 
 
+def restore_loaded_history(
+    spark: SparkSession, lake_root: str, current: DataFrame, cursors: DataFrame, ref: Reference, as_of: dt.date
+) -> None:
+    """Publish what earlier loads covered: each station's observations up to its cursor.
+
+    A lake that starts with cursors but without their tables would otherwise
+    lack the history before them, and signals behind a cursor would be wrong.
+    """
+    reached = cursors.select("station_id", F.col("last_run_date").alias("_reached"))
+    covered = current.join(broadcast_if_small(reached, STATIONS_MAX_ROWS), "station_id").where(
+        (F.col("date") <= F.col("_reached")) & (F.col("date") < F.lit(as_of))
+    )
+    work = work_dir(lake_root)
+    publish_batch(spark, lake_root, materialize(covered.drop("_reached"), work), ref, csv=False)
+    lake.remove_own_folder(spark, work)
+
+
 def incremental_step(
     spark: SparkSession,
     lake_root: str,
@@ -381,20 +398,23 @@ def incremental_step(
     only_pending: bool = False,
     csv: bool = True,
     log_path: str | None = None,
+    stations: DataFrame | None = None,
 ) -> DataFrame:
     """One scheduled run: slice each station's window, publish, then advance cursors.
 
     Cursors come from the lake's cursor table once it exists, else from
     ``initial_cursors``. The cursor write comes last, so a failure anywhere
     before it leaves every cursor where it was and the window is retried. An
-    empty window still advances. Returns the per-station window rows.
+    empty window still advances. ``stations`` are the registered ones unless
+    given. Returns the per-station window rows.
     """
     stored = _stored_cursors(spark, lake_root)
-    cursors = station_cursors(ref.stations, stored if stored is not None else initial_cursors)
+    stations = ref.stations if stations is None else stations
+    cursors = station_cursors(stations, stored if stored is not None else initial_cursors)
     windows = load_windows(cursors, as_of)
     if only_pending:
         windows = windows.filter(F.col("window_start") < F.lit(as_of - dt.timedelta(days=1)))
-    run_dir = _work_dir(lake_root)
+    run_dir = work_dir(lake_root)
     windows = materialize(windows, f"{run_dir}/windows")
     batch = materialize(
         slice_windows(current, windows).select(*schemas.OBSERVATIONS.fieldNames()),
@@ -420,13 +440,15 @@ def incremental_step(
 
 
 def incremental_load(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The scheduled job: each registered station's next window published, cursors advanced."""
+    """The scheduled job: each registered station's next window published, cursors advanced.
+
+    The lake holds what earlier loads brought, up to each station's cursor.
+    """
     lake_root = new_run_dir(spark, "incremental_load")
     current = materialize(inputs.current(spark, root), f"{lake_root}/_work/current")
-    return incremental_step(
-        spark, lake_root, current, reference_inputs(spark, root),
-        read_table(spark, root, "station_cursors"), as_of,
-    )
+    ref, cursors = reference_inputs(spark, root), read_table(spark, root, "station_cursors")
+    restore_loaded_history(spark, lake_root, current, cursors, ref, as_of)
+    return incremental_step(spark, lake_root, current, ref, cursors, as_of)
 
 
 def run_backfill(
@@ -439,26 +461,32 @@ def run_backfill(
 ) -> DataFrame:
     """Repeat incremental runs until every station's cursor reaches the day before ``as_of``.
 
+    Stations are the registered ones and any other with an observation. A new
+    lake first gets the history that the given cursors stand for.
     Each run's window rows are appended to a run log in the lake, so a backfill
     stopped after any run resumes from the stored cursors and numbers its runs
     on from the log. The observations are computed anew then, so records that
     came in since are loaded too. ``max_runs`` stops early (to test resuming).
     """
     ref = reference_inputs(spark, root)
-    work = _work_dir(lake_root)
+    work = work_dir(lake_root)
     current = materialize(inputs.current(spark, root), work)
     log_path = f"{lake_root}/state/runs"
     initial = read_table(spark, root, "station_cursors")
+    reporting = ref.stations.select("station_id").union(current.select("station_id")).where("station_id is not null").distinct()
+    stations = materialize(reporting, f"{lake_root}/state/stations/{uuid.uuid4().hex}")
+    if _stored_cursors(spark, lake_root) is None:
+        restore_loaded_history(spark, lake_root, current, initial, ref, as_of)
     done_runs = 0
     while max_runs is None or done_runs < max_runs:
         stored = _stored_cursors(spark, lake_root)
         if stored is not None:
-            cursors = station_cursors(ref.stations, stored)
+            cursors = station_cursors(stations, stored)
             if cursors.filter(F.col("last_run_date") < F.lit(as_of - dt.timedelta(days=1))).isEmpty():
                 break
         incremental_step(
             spark, lake_root, current, ref, initial, as_of,
-            only_pending=stored is not None, csv=csv, log_path=log_path,
+            only_pending=stored is not None, csv=csv, log_path=log_path, stations=stations,
         )
         done_runs += 1
     lake.remove_own_folder(spark, work)

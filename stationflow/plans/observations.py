@@ -10,11 +10,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.operators import dedup, parse, series
+from stationflow.operators import dedup, history, parse, series
 from stationflow.operators.joins import STATIONS_MAX_ROWS, broadcast_if_small
 from stationflow.plans import inputs
-from stationflow.session import new_run_dir
+from stationflow.session import apply_job_conf, new_run_dir
+from stationflow.sources.json_pages import malformed_pages
 from stationflow.sources.tables import read_parquet, read_table
+from stationflow.streaming.ingest import undated_records
 
 
 def parse_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -107,6 +109,23 @@ def series_min_max(spark: SparkSession, root: str) -> DataFrame:
     return series.series_min_max(inputs.values(spark, root))
 
 
+def missing_day_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Date windows in which a station delivered nothing, to be requested again."""
+    return history.missing_day_windows(parse.observed_days(inputs.station_days(spark, root)))
+
+
+def observation_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Change log: every observation that a later delivery revised, from what to what."""
+    return history.observation_revisions(inputs.observations(spark, root), inputs.standard_rules(spark, root))
+
+
+def rejects_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected records and malformed pages per station, reason and month, to find broken feeds."""
+    apply_job_conf(spark)  # months are those of UTC
+    pages = read_table(spark, root, "landed_pages")
+    return parse.rejects_by_station(inputs.rejects(spark, root), undated_records(pages), malformed_pages(pages))
+
+
 def union_batches(spark: SparkSession, root: str) -> DataFrame:
     """Stored observations and the parsed batch as one bag, labelled by source."""
     stored = read_table(spark, root, "lake_observations")

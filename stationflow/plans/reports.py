@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.operators import reports
+from stationflow.operators import history, reports
 from stationflow.plans import inputs
 from stationflow.plans.marts import mart_extremes
 from stationflow.session import new_run_dir
@@ -35,6 +35,11 @@ def yearly_avg_temperature(spark: SparkSession, root: str) -> DataFrame:
     return reports.yearly_avg_temperature(inputs.values(spark, root))
 
 
+def temperature_anomaly_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly mean departure from each station's monthly normals, undisturbed by a changing network."""
+    return history.temperature_anomalies(inputs.values(spark, root))
+
+
 def hottest_days(spark: SparkSession, root: str) -> DataFrame:
     """The twenty hottest extreme daily maxima on record."""
     return reports.hottest_days(inputs.facts(spark, root))

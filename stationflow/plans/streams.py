@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stationflow import schemas
 from stationflow.operators import series
 from stationflow.plans import inputs
-from stationflow.plans.loads import TABLE_KEYS, read_published, refresh_signals
+from stationflow.plans.loads import TABLE_KEYS, materialize, read_published, refresh_signals
 from stationflow.session import apply_job_conf, new_run_dir
 from stationflow.sinks import lake
 from stationflow.sources.tables import read_table, table_path
@@ -71,32 +71,32 @@ def stream_extreme_events(spark: SparkSession, root: str) -> DataFrame:
     return ingest.current_extremes(stored)
 
 
-def signals_history_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Signals of every series the landed pages touch, recomputed over the whole stored history.
+def land_and_refresh(
+    spark: SparkSession, root: str, run_dir: str, lake_root: str, signals: DataFrame, rules_df: DataFrame
+) -> DataFrame:
+    """Stream the landed pages into a lake and refresh the signals they touch.
 
-    The lake starts from the stored observations with their signals; the stream
-    merges the pages into it, then each touched station's signal partitions are
-    replaced. Rows of the touched series are returned.
+    The lake starts from the stored observations and their ``signals``. Each
+    touched station's signal partitions are then replaced. Returns the touched
+    series.
     """
-    run_dir = new_run_dir(spark, "signals_refresh")
-    lake_root = f"{run_dir}/lake"
-    rules_df = inputs.standard_rules(spark, root)
     observations_path = lake.table_location(lake_root, "weather_data")
-    stored = read_table(spark, root, "lake_observations")
-    seed_store(spark, stored, observations_path)
-    _, signal_schema, _ = TABLE_KEYS["weather_signals"]
-    lake.upsert(
-        series.weather_signals(series.drop_missing_values(stored), rules_df),
-        lake.table_location(lake_root, "weather_signals"),
-        ("station_id", "date", "datatype"),
-        signal_schema,
-    )
+    seed_store(spark, read_table(spark, root, "lake_observations"), observations_path)
+    key, signal_schema, _ = TABLE_KEYS["weather_signals"]
+    lake.upsert(signals, lake.table_location(lake_root, "weather_signals"), key, signal_schema)
     ingest_into(spark, root, run_dir, observations_path)
     pages = spark.read.schema(schemas.LANDED_PAGES).parquet(table_path(root, "landed_pages"))
-    touched = ingest.touched_series(pages)
-    touched_path = f"{run_dir}/touched"
-    touched.write.mode("overwrite").parquet(touched_path)
-    touched = spark.read.parquet(touched_path)
+    touched = materialize(ingest.touched_series(pages), f"{run_dir}/touched")
     refresh_signals(spark, lake_root, touched.select("station_id"), rules_df)
+    return touched
+
+
+def signals_history_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Signals of every series the landed pages touch, recomputed over the whole stored history."""
+    run_dir = new_run_dir(spark, "signals_refresh")
+    lake_root = f"{run_dir}/lake"
+    rules_df = inputs.standard_rules(spark, root)
+    stored = series.drop_missing_values(read_table(spark, root, "lake_observations"))
+    touched = land_and_refresh(spark, root, run_dir, lake_root, series.weather_signals(stored, rules_df), rules_df)
     signals = read_published(spark, lake_root, "weather_signals")
-    return signals.join(touched, ["station_id", "datatype"], "left_semi").select(*signal_schema.fieldNames())
+    return signals.join(touched, ["station_id", "datatype"], "left_semi").select(*series.SIGNAL_COLUMNS)
