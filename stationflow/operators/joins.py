@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 # Rule sets hold one row per datatype; the station register one row per station.
 RULES_MAX_ROWS = 10_000
 STATIONS_MAX_ROWS = 2_000_000
+# A calendar holds one row per day; this is more than 250 years of them.
+CALENDAR_MAX_ROWS = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

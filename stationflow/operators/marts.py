@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.functions.columns import is_weekend, season
+from stationflow.operators.joins import CALENDAR_MAX_ROWS, broadcast_if_small
+
 CALENDAR_ATTRIBUTES = ("date", "year", "month", "day", "season", "is_weekend")
 
 
@@ -38,13 +41,23 @@ def stg_signals(signals: DataFrame) -> DataFrame:
     )
 
 
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """``rows`` with the calendar attributes of their own date.
+
+    The same as joining a calendar built from the same rows, without the join
+    and without reading them twice for it.
+    """
+    d = F.col("date")
+    return rows.withColumns({"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d), "season": season(F.month(d)), "is_weekend": is_weekend(d)})
+
+
 def mart_extremes(staged_observations: DataFrame, staged_dates: DataFrame) -> DataFrame:
     """Extreme facts with the calendar of the matching ``date_id``; null when unmatched.
 
-    The calendar is a derived aggregate: adaptive execution broadcasts it once
-    its real size is known.
+    The calendar has one row per observed day; it is counted and then sent to
+    all executors, so pass a stored one.
     """
-    calendar = staged_dates.select("date_id", *CALENDAR_ATTRIBUTES)
+    calendar = broadcast_if_small(staged_dates.select("date_id", *CALENDAR_ATTRIBUTES), CALENDAR_MAX_ROWS)
     extreme = staged_observations.filter(F.col("is_extreme")).select(
         "station_id", "observation_id", "datatype", "value", "date_id"
     )
@@ -55,7 +68,7 @@ def mart_extremes(staged_observations: DataFrame, staged_dates: DataFrame) -> Da
 
 def mart_signals(staged_signals: DataFrame, staged_dates: DataFrame) -> DataFrame:
     """All signal rows with the calendar joined on date; the output date is the calendar's."""
-    calendar = staged_dates.select(*CALENDAR_ATTRIBUTES).alias("d")
+    calendar = broadcast_if_small(staged_dates.select(*CALENDAR_ATTRIBUTES), CALENDAR_MAX_ROWS).alias("d")
     s = staged_signals.alias("s")
     joined = s.join(calendar, F.col("s.date") == F.col("d.date"), "left")
     return joined.select(

@@ -21,22 +21,16 @@ def exact_mean(value: Column, value_scale: int = 1) -> Column:
     return F.sum(scaled).cast("double") / (F.count(scaled).cast("double") * F.lit(factor))
 
 
-def cold_days_by_decade(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Extreme TMIN facts per decade, joined to the calendar on ``date_id``.
+def cold_days_by_decade(events: DataFrame) -> DataFrame:
+    """Extreme daily minima per decade, in the order of decades.
 
-    Facts are counted per ``date_id`` before the join, so the join sees one row
-    per day; facts without a calendar match are left out.
+    ``events`` are extreme observations with the ``year`` of their calendar day;
+    those without one are left out.
     """
-    per_day = (
-        facts.filter((F.col("datatype") == "TMIN") & F.col("is_extreme"))
-        .groupBy("date_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    calendar = dim_date.select("date_id", "year")
     return (
-        per_day.join(calendar, "date_id", "inner")
+        events.filter((F.col("datatype") == "TMIN") & F.col("year").isNotNull())
         .groupBy(decade(F.col("year")).alias("decade"))
-        .agg(F.sum("_n").cast("bigint").alias("extreme_cold_days"))
+        .agg(F.count(F.lit(1)).alias("extreme_cold_days"))
         .orderBy("decade")
     )
 

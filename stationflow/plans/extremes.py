@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import rules
 from stationflow.plans import inputs
+from stationflow.plans.loads import store_table
 from stationflow.sources.seed import threshold_seed
 from stationflow.sources.tables import read_table
 
@@ -25,8 +26,8 @@ def flag_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extreme_events(spark: SparkSession, root: str) -> DataFrame:
-    """The breaching current observations with threshold and condition."""
-    return inputs.events(spark, root)
+    """The breaching current observations with threshold and condition, stored as the extreme table."""
+    return store_table(spark, "extreme_events", "extreme_weather", inputs.events(spark, root))
 
 
 def rules_preset_compare(spark: SparkSession, root: str) -> DataFrame:

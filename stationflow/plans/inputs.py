@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import dedup, parse, rules, series, star
+from stationflow.session import new_run_dir
+from stationflow.sinks.lake import materialize
 from stationflow.sources.tables import read_table
 
 
@@ -32,34 +34,44 @@ def current(spark: SparkSession, root: str) -> DataFrame:
     return dedup.current_observations(observations(spark, root))
 
 
-def values(spark: SparkSession, root: str) -> DataFrame:
+def stored_current(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """The current observations, computed once and read back from the job's run folder.
+
+    A job with several outputs passes the stored copy to the functions below,
+    so the raw records are read and deduplicated a single time.
+    """
+    return materialize(current(spark, root), f"{new_run_dir(spark, job)}/current")
+
+
+def values(spark: SparkSession, root: str, observed: DataFrame | None = None) -> DataFrame:
     """Current observations with a usable value."""
-    return series.drop_missing_values(current(spark, root))
+    return series.drop_missing_values(current(spark, root) if observed is None else observed)
 
 
 def standard_rules(spark: SparkSession, root: str, name: str = rules.DEFAULT_RULE_SET) -> DataFrame:
     return rules.rule_set(read_table(spark, root, "threshold_rules"), name)
 
 
-def signals(spark: SparkSession, root: str) -> DataFrame:
-    return series.weather_signals(values(spark, root), standard_rules(spark, root))
+def signals(spark: SparkSession, root: str, observed: DataFrame | None = None) -> DataFrame:
+    return series.weather_signals(values(spark, root, observed), standard_rules(spark, root))
 
 
 def stations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stations")
 
 
-def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return star.build_dim_date(current(spark, root))
+def dim_date(spark: SparkSession, root: str, observed: DataFrame | None = None) -> DataFrame:
+    return star.build_dim_date(current(spark, root) if observed is None else observed)
 
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
     return star.build_dim_location(stations(spark, root), read_table(spark, root, "location_lookup"))
 
 
-def facts(spark: SparkSession, root: str) -> DataFrame:
-    return star.build_facts(current(spark, root), stations(spark, root), standard_rules(spark, root))
+def facts(spark: SparkSession, root: str, observed: DataFrame | None = None) -> DataFrame:
+    observed = current(spark, root) if observed is None else observed
+    return star.build_facts(observed, stations(spark, root), standard_rules(spark, root))
 
 
-def events(spark: SparkSession, root: str) -> DataFrame:
-    return rules.extreme_events(current(spark, root), standard_rules(spark, root))
+def events(spark: SparkSession, root: str, observed: DataFrame | None = None) -> DataFrame:
+    return rules.extreme_events(current(spark, root) if observed is None else observed, standard_rules(spark, root))

@@ -32,6 +32,7 @@ from stationflow.operators.joins import STATIONS_MAX_ROWS, broadcast_if_small
 from stationflow.plans import inputs
 from stationflow.session import apply_job_conf, new_run_dir
 from stationflow.sinks import lake
+from stationflow.sinks.lake import materialize
 from stationflow.sources.tables import read_table
 
 # Key each published table is upserted on, and whether it is partitioned by station.
@@ -52,7 +53,7 @@ DEFAULT_AS_OF = dt.date(2027, 1, 1)
 WINDOW_YEARS = 10
 
 # Published tables written side by side within one load.
-PUBLISH_THREADS = 5
+PUBLISH_THREADS = 6
 
 COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
@@ -79,16 +80,6 @@ def work_dir(lake_root: str) -> str:
     return f"{lake_root}/_work/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the stored copy.
-
-    Used instead of caching: the stored copy survives executor loss and cuts
-    the lineage, so later outputs never replay the upstream shuffle.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def read_published(spark: SparkSession, lake_root: str, table: str) -> DataFrame | None:
     """A published table, or None before its first load.
 
@@ -100,10 +91,28 @@ def read_published(spark: SparkSession, lake_root: str, table: str) -> DataFrame
     return df.where("date is not null") if df is not None and table in DERIVED_TABLES else df
 
 
+def store_table(spark: SparkSession, job: str, table: str, rows: DataFrame) -> DataFrame:
+    """Write one published table of its own, in a fresh lake, and read it back.
+
+    ``rows`` must be unique on the table's key. They are computed once, on their
+    way into the table.
+    """
+    key, schema, partitioned = TABLE_KEYS[table]
+    lake_root = new_run_dir(spark, job)
+    apply_job_conf(spark)
+    lake.create_table(rows.select(*schema.fieldNames()), lake.table_location(lake_root, table), key, "station_id" if partitioned else None)
+    return read_published(spark, lake_root, table)
+
+
 def _upsert_table(lake_root: str, table: str, batch: DataFrame, csv: bool) -> None:
     key, schema, partitioned = TABLE_KEYS[table]
     rows = batch.select(*schema.fieldNames())
-    lake.upsert(rows, lake.table_location(lake_root, table), key, schema, "station_id" if partitioned else None)
+    path, partition_by = lake.table_location(lake_root, table), "station_id" if partitioned else None
+    if lake.try_read(batch.sparkSession, path, schema) is None:  # rows of a batch are unique on their key
+        lake.create_table(rows, path, key, partition_by)
+        rows = lake.try_read(batch.sparkSession, path, schema)
+    else:
+        lake.upsert(rows, path, key, schema, partition_by)
     if csv:
         lake.append_csv(rows, lake.table_location(lake_root, table, fmt="csv"))
 
@@ -188,8 +197,10 @@ def publish_batch(
 ) -> bool:
     """Publish the six tables for a batch of current observations.
 
-    ``scope="history"`` rebuilds the signals and extreme events of touched
+    ``batch`` has one row per observation and is read several times, so pass a
+    stored table. ``scope="history"`` rebuilds the signals and extreme events of touched
     stations from their stored history, so revised values leave nothing behind;
+    on a first load the batch is that history, and all tables are built at once.
     ``scope="batch"`` computes both from the batch alone and upserts them, as a
     per-fetch pipeline would. Returns False (and writes
     nothing) for an empty batch.
@@ -206,7 +217,8 @@ def publish_batch(
         "dim_date": star.build_dim_date(batch),
         "dim_location": star.build_dim_location(ref.stations, ref.lookup),
     }
-    if scope == "batch":
+    from_batch = scope == "batch" or read_published(spark, lake_root, "weather_data") is None
+    if from_batch:
         outputs["extreme_weather"] = events
         outputs["weather_signals"] = series.weather_signals(series.drop_missing_values(batch), ref.rules)
     # The tables are independent given the stored batch, so their jobs run side
@@ -215,11 +227,15 @@ def publish_batch(
         done = [pool.submit(_upsert_table, lake_root, table, df, csv) for table, df in outputs.items()]
         for future in done:
             future.result()
-    if scope == "history":
-        refresh_events(spark, lake_root, batch, ref.rules)
-        refresh_signals(spark, lake_root, batch, ref.rules, csv=csv)
-        if csv:
-            lake.append_csv(events, lake.table_location(lake_root, "extreme_weather", fmt="csv"))
+        if not from_batch:
+            refreshed = [
+                pool.submit(refresh_events, spark, lake_root, batch, ref.rules),
+                pool.submit(refresh_signals, spark, lake_root, batch, ref.rules, csv),
+            ]
+            for future in refreshed:
+                future.result()
+    if csv and not from_batch:
+        lake.append_csv(events, lake.table_location(lake_root, "extreme_weather", fmt="csv"))
     return True
 
 

@@ -6,6 +6,7 @@ Every function takes the session and the folder holding the input tables.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,25 +15,35 @@ from stationflow.operators import dedup, history, parse, series
 from stationflow.operators.joins import STATIONS_MAX_ROWS, broadcast_if_small
 from stationflow.plans import inputs
 from stationflow.session import apply_job_conf, new_run_dir
+from stationflow.sinks.lake import materialize
 from stationflow.sources.json_pages import malformed_pages
-from stationflow.sources.tables import read_parquet, read_table
+from stationflow.sources.tables import read_table
 from stationflow.streaming.ingest import undated_records
 
 
 def parse_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Raw wide station-day records melted into one typed row per measurement key."""
+    """Raw wide station-day records melted into one typed row per measurement key.
+
+    Records without a usable date go to a rejects table instead.
+    """
+    quarantine(inputs.rejects(spark, root), f"{new_run_dir(spark, 'parse')}/rejected_records")
     return inputs.observations(spark, root)
 
 
+LOG = logging.getLogger(__name__)
+
 REJECT_COLUMNS = ("record_id", "requested_station", "fetched_at", "reason", "raw_date")
 
 
 def quarantine(rejects: DataFrame, path: str) -> DataFrame:
-    """Write rejected records to their own table and return the count per reason."""
-    rejects.select(*REJECT_COLUMNS).write.mode("append").parquet(path)
-    spark = rejects.sparkSession
-    stored = spark.read.schema(rejects.select(*REJECT_COLUMNS).schema).parquet(path)
-    return parse.reject_counts(stored)
+    """Write rejected records to their own table and return them as stored.
+
+    The count per reason is logged and stored beside it, in ``{path}_by_reason``.
+    """
+    stored = materialize(rejects.select(*REJECT_COLUMNS), path)
+    counts = materialize(parse.reject_counts(stored), f"{path}_by_reason")
+    LOG.info("rejected records by reason: %s", {r.reason: r.rejected for r in counts.collect()})
+    return stored
 
 
 def reject_bad_records(spark: SparkSession, root: str) -> DataFrame:
@@ -40,10 +51,7 @@ def reject_bad_records(spark: SparkSession, root: str) -> DataFrame:
 
     The rejects are written to a table of their own and read back from it.
     """
-    path = f"{new_run_dir(spark, 'rejects')}/rejected_records"
-    rejects = inputs.rejects(spark, root)
-    quarantine(rejects, path)
-    return read_parquet(spark, path, rejects.schema)
+    return quarantine(inputs.rejects(spark, root), f"{new_run_dir(spark, 'rejects')}/rejected_records")
 
 
 def dedup_keep_last(spark: SparkSession, root: str) -> DataFrame:

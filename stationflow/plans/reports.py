@@ -5,29 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import history, reports
+from stationflow.operators.marts import with_calendar
 from stationflow.plans import inputs
-from stationflow.plans.marts import mart_extremes
 from stationflow.session import new_run_dir
 
 
+def dated_events(spark: SparkSession, root: str) -> DataFrame:
+    """Extreme events with the calendar attributes of their date, in one pass over the raw records."""
+    return with_calendar(inputs.events(spark, root))
+
+
 def cold_days_by_decade(spark: SparkSession, root: str) -> DataFrame:
     """How many extreme cold days each decade recorded, across all stations."""
-    return reports.cold_days_by_decade(inputs.facts(spark, root), inputs.dim_date(spark, root))
+    return reports.cold_days_by_decade(dated_events(spark, root))
 
 
 def extremes_by_decade(spark: SparkSession, root: str) -> DataFrame:
     """Extreme events per decade."""
-    return reports.extremes_by_decade(mart_extremes(spark, root))
+    return reports.extremes_by_decade(dated_events(spark, root))
 
 
 def extremes_by_season(spark: SparkSession, root: str) -> DataFrame:
     """Extreme events and their share per season."""
-    return reports.extremes_by_season(mart_extremes(spark, root))
+    return reports.extremes_by_season(dated_events(spark, root))
 
 
 def extremes_by_datatype(spark: SparkSession, root: str) -> DataFrame:
     """Extreme events and their share per datatype."""
-    return reports.extremes_by_datatype(mart_extremes(spark, root))
+    return reports.extremes_by_datatype(dated_events(spark, root))
 
 
 def yearly_avg_temperature(spark: SparkSession, root: str) -> DataFrame:
@@ -60,4 +65,5 @@ def refresh_dashboard(mart: DataFrame, values: DataFrame, path: str) -> DataFram
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Every dashboard measure refreshed in one run, in long form."""
     path = f"{new_run_dir(spark, 'dashboard')}/dashboard/measures"
-    return refresh_dashboard(mart_extremes(spark, root), inputs.values(spark, root), path)
+    observed = inputs.stored_current(spark, root, "dashboard")
+    return refresh_dashboard(with_calendar(inputs.events(spark, root, observed)), inputs.values(spark, root, observed), path)

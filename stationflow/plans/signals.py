@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from stationflow.operators import dedup, series
 from stationflow.plans import inputs
+from stationflow.plans.loads import store_table
+from stationflow.session import new_run_dir
+from stationflow.sinks.lake import materialize
 
 _SERIES_COLUMNS = ("station_id", "datatype", "date", "value")
 
 
 def weather_signals(spark: SparkSession, root: str) -> DataFrame:
-    """Rolling means, deviation, extreme flag, severity and streak for every series."""
-    return inputs.signals(spark, root)
+    """Rolling means, deviation, extreme flag, severity and streak for every series, stored as the signals table."""
+    return store_table(spark, "weather_signals", "weather_signals", inputs.signals(spark, root))
 
 
 def rolling_avg_7d(spark: SparkSession, root: str) -> DataFrame:
@@ -43,8 +46,8 @@ def consecutive_days(spark: SparkSession, root: str) -> DataFrame:
 
 def ordered_series(spark: SparkSession, root: str) -> DataFrame:
     """Signal rows numbered in station, datatype and date order."""
-    numbered = series.number_series_rows(inputs.signals(spark, root))
-    return numbered.select("seq", "station_id", "datatype", "date", "value")
+    rows = materialize(inputs.values(spark, root), f"{new_run_dir(spark, 'ordered_series')}/values")
+    return series.number_series_rows(rows).select("seq", "station_id", "datatype", "date", "value")
 
 
 def station_coverage(spark: SparkSession, root: str) -> DataFrame:

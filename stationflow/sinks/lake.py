@@ -63,6 +63,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the stored copy.
+
+    Used instead of caching: the stored copy survives executor loss and cuts
+    the lineage, so later outputs never replay the upstream shuffle.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace a Snappy Parquet snapshot with ``df``; rewriting leaves one copy."""
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
@@ -164,6 +174,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         pass
 
 
+def create_table(rows: DataFrame, path: str, key: Sequence[str], partition_by: str | None = "station_id") -> None:
+    """Write a new table from rows that are unique on ``key``; an existing one is an error."""
+    _write_table(rows, path, partition_by, key, "errorifexists")
+
+
 def _touched_stored(stored: DataFrame, batch: DataFrame, partition_by: str) -> DataFrame:
     touched = batch.select(partition_by).distinct()
     listed = [r[0] for r in touched.limit(MAX_LISTED_PARTITIONS + 1).collect()]
