@@ -15,6 +15,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,10 @@ from stationflow.session import new_run_dir
 
 #: Tokens of a sequence, and sequences of a record batch.
 SEQUENCE, BATCH = 2048, 64
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Words whose ids a worker remembers; beyond that it forgets those it learned first.
+REMEMBERED = 1_200_000
+#: Tasks that read files back at most.
+READERS = 10_000
 #: Control characters that str.split() takes for white space and tokenizers don't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -51,7 +54,8 @@ class WordEncoder:
 
     def learn(self, words: list[str]) -> None:
         if len(self.known) + len(words) > REMEMBERED:
-            self.known.clear()
+            for word in list(islice(self.known, len(words) + REMEMBERED // 4)):
+                del self.known[word]
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, self.dtype).tobytes()
 
@@ -218,7 +222,8 @@ def read_token_files(parts: DataFrame, folder: str) -> DataFrame:
     """
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = parts.withColumn("before", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))  # one row per file
-    spread = placed.repartitionByRange("part").select("name", "before")
+    readers = min(max(parts.count(), 1), READERS)  # without a number, few rows would end up in one task
+    spread = placed.repartitionByRange(readers, "part").select("name", "before")
     return spread.mapInArrow(_read_parts(folder), "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
