@@ -184,7 +184,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     merged = _occurrences(docs).groupBy("line").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"))
     lines = stored(merged.select(F.xxhash64("line").alias("id"), "line", "copies", "first_doc"), "distinct-lines")
     texts = lines.select("id", "line")
-    pairs = _meeting_lines(lines.where(F.char_length("line") >= LEAST_CHARS)).join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    # Pairs are few beside the lines. Once stored, their size is known, and the texts need no shuffle to meet them.
+    meeting = stored(_meeting_lines(lines.where(F.char_length("line") >= LEAST_CHARS)), "meeting-lines")
+    pairs = meeting.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     near = pairs.where(within_edits(F.col("line_a"), F.col("line_b"), EDITS)).select("a", "b")
     named = connected_components(near).toDF("id", "component")
     classed = lines.select("id", "copies", "first_doc").join(named, "id", "left").withColumn("class_id", F.coalesce("component", "id"))
