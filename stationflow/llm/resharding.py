@@ -164,7 +164,7 @@ def _cut(sizes: list[int], flow: list[int]) -> list[tuple[int, int]]:
 
 def place_documents(docs: DataFrame, plan: ReshardPlan) -> DataFrame:
     """``docs`` with the column ``shard``, replacing one of that name."""
-    text_hash, place = F.col("_hash"), _range(F.col("_hash"))
+    text_hash, place = F.col("hash"), _range(F.col("hash"))
 
     def chosen(value: Column, ends: list[tuple[float, int]]) -> Column:
         shard = F.lit(ends[-1][1])
@@ -175,12 +175,12 @@ def place_documents(docs: DataFrame, plan: ReshardPlan) -> DataFrame:
     shard = F.lit(None).cast("int")
     for old, ends in plan.cuts.items():
         shard = F.when(_old_shard(text_hash, plan.old_shards) == old, chosen(place, ends)).otherwise(shard)
-    copy = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    copy = F.pmod(F.xxhash64("row.doc_id"), F.lit(1 << 20)) / (1 << 20)
     for number, ends in plan.spread.items():  # a text larger than a shard: there are fewer of these than shards
         shard = F.when(text_hash == number, chosen(copy, ends)).otherwise(shard)
-    blocks = docs.sparkSession.createDataFrame(list(plan.blocks.items()), "_hash bigint, _block int")
-    placed = docs.drop("shard").withColumn("_hash", _text_hash()).join(F.broadcast(blocks), "_hash", "left")
-    return placed.withColumn("shard", F.coalesce("_block", shard)).drop("_hash", "_block")
+    blocks = docs.sparkSession.createDataFrame(list(plan.blocks.items()), "hash bigint, block int")
+    rows = docs.drop("shard").select(_text_hash().alias("hash"), F.struct("*").alias("row"))  # as one column, so that no name of docs clashes
+    return rows.join(F.broadcast(blocks), "hash", "left").select("row.*", F.coalesce("block", shard).alias("shard"))
 
 
 def reshard(docs: DataFrame, old_shards: int, new_shards: int) -> tuple[DataFrame, str]:

@@ -1,8 +1,8 @@
 """Filtering captured pages by dated lists of domains.
 
-A list changes: domains are added on one day and taken off on another. Its
+A list changes: domains are added at one time and taken off at another. Its
 entries become intervals in which a domain is listed, and every capture is
-judged by the list as it stood on the day of the fetch.
+judged by the list as it stood at the moment of the fetch.
 """
 
 from __future__ import annotations
@@ -26,13 +26,14 @@ def listed_intervals(entries: DataFrame) -> DataFrame:
     """``domain, since, until``: when each domain is listed; ``until`` is null while it is.
 
     ``entries`` has ``domain``, ``dated`` and ``listed`` (false: taken off). An
-    entry holds from its day until the domain's next entry. Of entries of one
-    day, one that lists the domain wins. Rows with nulls are ignored.
+    entry holds from its time until the domain's next entry; one dated by a day
+    holds from the start of that day. Of entries of one time, one that lists
+    the domain wins. Rows with nulls are ignored.
     """
     known = entries.where("domain is not null and dated is not null and listed is not null")
-    daily = known.groupBy(F.lower("domain").alias("domain"), F.col("dated").cast("date").alias("since")).agg(F.max("listed").alias("listed"))
+    entry = known.groupBy(F.lower("domain").alias("domain"), F.col("dated").cast("timestamp").alias("since")).agg(F.max("listed").alias("listed"))
     until = F.lead("since").over(Window.partitionBy("domain").orderBy("since"))
-    return daily.withColumn("until", until).where("listed").select("domain", "since", "until")
+    return entry.withColumn("until", until).where("listed").select("domain", "since", "until")
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -43,16 +44,17 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     domain above it; of several listed ones the longest is given. Captures
     without a host or a time are never listed.
 
-    Pages of one host and day share their verdict, so it is found once for
-    each such pair, and a host with a third of all pages adds few rows.
+    Pages of one host and time share their verdict, so it is found once for
+    each such pair.
     """
-    keyed = captures.drop("listed_domain").withColumn("_host", host_of(F.col("url"))).withColumn("_day", F.to_date("fetched_at"))
-    days = keyed.where("_host is not null and _day is not null").select("_host", "_day").distinct()
-    asked = days.withColumn("domain", F.explode(_domains(F.col("_host"))))
-    active = (F.col("_day") >= F.col("since")) & (F.col("until").isNull() | (F.col("_day") < F.col("until")))
+    host, time = host_of(F.col("url")).alias("host"), F.col("fetched_at").cast("timestamp").alias("time")
+    keyed = captures.drop("listed_domain").select(host, time, F.struct("*").alias("row"))  # as one column, so that no name of captures clashes
+    fetches = keyed.where("host is not null and time is not null").select("host", "time").distinct()
+    asked = fetches.withColumn("domain", F.explode(_domains(F.col("host"))))
+    active = (F.col("time") >= F.col("since")) & (F.col("until").isNull() | (F.col("time") < F.col("until")))
     listed = asked.join(listed_intervals(entries), "domain").where(active)
-    verdicts = listed.groupBy("_host", "_day").agg(F.max_by("domain", F.length("domain")).alias("listed_domain"))
-    return keyed.join(verdicts, ["_host", "_day"], "left").drop("_host", "_day")
+    verdicts = listed.groupBy("host", "time").agg(F.max_by("domain", F.length("domain")).alias("listed_domain"))
+    return keyed.join(verdicts, ["host", "time"], "left").select("row.*", "listed_domain")
 
 
 def drop_listed(captures: DataFrame, entries: DataFrame) -> DataFrame:

@@ -235,7 +235,7 @@ def test_line_classes_equal_brute_force(spark, empty, monkeypatch, crowd):
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
-def test_captures_are_judged_by_the_list_of_their_day(spark):
+def test_captures_are_judged_by_the_list_of_their_time(spark):
     entries = spark.sql("""select * from values ('Spam.example', date'2025-01-10', true), ('spam.example', date'2025-02-01', false),
         ('a.b.example', date'2025-01-01', true), (null, date'2025-01-01', true) as t(domain, dated, listed)""")
     captures = spark.sql("""select *, 'own' as domain from values (1, 'http://www.SPAM.example:80/x', timestamp'2025-01-09'), (2, 'https://u@www.spam.example/x', timestamp'2025-01-31 23:00:00'),
@@ -244,3 +244,20 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
     judged = url_lists.judge_captures(captures, entries)
     assert {r.id: r.listed_domain for r in judged.collect() if r.listed_domain} == {2: "spam.example", 4: "a.b.example"}
     assert judged.count() == 8 and url_lists.drop_listed(captures, entries).columns == captures.columns
+    assert url_lists.judge_captures(captures.limit(0), entries).count() == 0
+
+
+def test_an_entry_holds_from_its_hour(spark):
+    entries = spark.sql("""select * from values ('spam.example', timestamp'2025-01-10 15:00:00', true), ('spam.example', timestamp'2025-01-10 18:00:00', false) as t(domain, dated, listed)""")
+    captures = spark.range(24).selectExpr("id", "'http://spam.example' as url", "timestamp'2025-01-10' + make_interval(0, 0, 0, 0, cast(id as int)) as fetched_at", "'own' as host", "id as time", "'x' as row")
+    judged = url_lists.judge_captures(captures, entries)
+    assert {r.id for r in judged.collect() if r.listed_domain} == {15, 16, 17}
+    assert judged.columns == [*captures.columns, "listed_domain"]
+
+
+def test_columns_of_any_name_are_kept(docs):
+    named = docs.selectExpr("*", "doc_id as _position", "doc_id as position", "doc_id as hash", "doc_id as _hash", "doc_id as block", "doc_id as row")
+    ordered = mixing.training_order(named)
+    assert ordered.columns == named.columns and ordered.where("position <> doc_id or row <> doc_id").count() == 0
+    sharded, _ = resharding.reshard(named, 2, 3)
+    assert set(sharded.columns) == set(named.columns) and sharded.where("hash = doc_id and _hash = doc_id and block = doc_id").count() == docs.count()
