@@ -67,3 +67,17 @@ def test_values_end_with_their_digits_and_huge_ones_have_means(spark):
     huge = spark.createDataFrame([("A", "TMAX", n, 5e17) for n in range(3)], "station_id string, datatype string, date int, value double")
     means = huge.select(trailing_mean(F.col("value"), series_window(), 7)).collect()
     assert [r[0] for r in means] == [5e17] * 3
+
+
+def test_page_numbers_stay_as_written(spark):
+    # Bodies made up for the test.
+    body = r'[{"a": 12.50, "b":1e5, "c":-0, "d":"x: 1.50 \" 2.50", "e":null, "f":true, "g":{"h":1}, "i":12345678901234567890123, "j":-1.5E+03}, null, {"a":2.0}]'
+    pages = spark.createDataFrame([(1, body), (2, '[{"a": 01.50}]'), (3, '[{"a": 1.}]')], "page_id int, body string")
+    pages = pages.selectExpr("page_id", "'S' requested_station", "0 page_offset", "timestamp'2024-01-01' landed_at", "body")
+    first, second = decode_pages(pages).orderBy("ordinal").collect()
+    assert first.record == {
+        "a": "12.50", "b": "1e5", "c": "-0", "d": 'x: 1.50 " 2.50', "e": None, "f": "true",
+        "g": '{"h":1}', "i": "12345678901234567890123", "j": "-1.5E+03",
+    }
+    assert (second.ordinal, second.record) == (3, {"a": "2.0"})
+    assert {r.page_id for r in malformed_pages(pages).collect()} == {2, 3}
