@@ -36,6 +36,10 @@ LONG_ITEM = 64
 LEAST_WEIGHT = 0.55
 #: Items and parts with fewer telling words than this keep all of theirs.
 TELLING = 5
+#: Terms of a block that are added up one after the other.
+PLACES = 256
+#: Passages times items that are compared at once.
+CELLS = 1 << 18
 #: Rows of the sketch that travel together.
 ROWS = 512
 
@@ -73,11 +77,26 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sums(rows: np.ndarray, terms: np.ndarray, block: np.ndarray, blocks: int) -> np.ndarray:
-    """Sum of the terms' rows for each block; ``block`` is sorted."""
+    """Sum of the terms' rows for each block; ``block`` is sorted.
+
+    Adds the first term of all blocks, then the second of those that have one,
+    and so on. Blocks of over ``PLACES`` terms are summed by pieces before.
+    """
     sums = np.zeros((blocks, rows.shape[1]), np.float32)
-    if len(terms):
-        firsts = np.flatnonzero(np.diff(block, prepend=-1))
-        sums[block[firsts]] = np.add.reduceat(rows[terms], firsts)
+    if not len(terms):
+        return sums
+    firsts = np.flatnonzero(np.diff(block, prepend=-1))
+    sizes = np.diff(np.append(firsts, len(block)))
+    if sizes.max() > PLACES:
+        begins = (np.arange(len(block)) - np.repeat(firsts, sizes)) % PLACES == 0
+        pieces = _sums(rows, terms, np.cumsum(begins) - 1, np.count_nonzero(begins))
+        return _sums(pieces, np.arange(len(pieces)), block[begins], blocks)
+    order = np.argsort(-sizes, kind="stable")
+    firsts, having = firsts[order], np.searchsorted(-sizes[order], -np.arange(sizes.max()), "left")
+    part = rows[terms[firsts]]
+    for place, some in enumerate(having[1:], 1):
+        part[:some] += rows[terms[firsts[:some] + place]]
+    sums[block[firsts]] = part
     return sums
 
 
@@ -193,17 +212,48 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def _shared_weight(terms: np.ndarray, first: np.ndarray, last: np.ndarray, item: np.ndarray, held: np.ndarray) -> np.ndarray:
-    """For pairs of a passage and an item, the item's term weight that the passage holds."""
-    found = np.zeros(len(item), np.float32)
-    some = np.flatnonzero(last > first)
-    for at in range(0, len(some), 1 << 16):
-        chosen = some[at : at + (1 << 16)]
-        sizes = last[chosen] - first[chosen]
-        begins = np.cumsum(sizes) - sizes
-        place = np.arange(begins[-1] + sizes[-1]) + np.repeat(first[chosen] - begins, sizes)
-        found[chosen] = np.add.reduceat(held[np.repeat(item[chosen], sizes), terms[place]], begins)
-    return found
+def _passages(blocks: np.ndarray, width: int, text: np.ndarray) -> np.ndarray:
+    """Sums of the rows of ``width`` blocks from each one on, within its text."""
+    sums = blocks.copy()
+    for apart in range(1, width):
+        sums[:-apart] += blocks[apart:] * (text[apart:] == text[:-apart])[:, None]
+    return sums
+
+
+@dataclass
+class Wanted:
+    """Items and parts that are looked for with passages of ``width`` blocks.
+
+    Term weights are kept for the terms that a part has, in order of the terms:
+    those of term t stand from ``begins[t]`` to ``begins[t + 1]``.
+    """
+
+    width: int
+    parts: list[tuple[Item, int]]
+    vectors: np.ndarray
+    begins: np.ndarray
+    holders: np.ndarray
+    shares: np.ndarray
+
+    @staticmethod
+    def of(width: int, parts: list[tuple[Item, int, np.ndarray]], weights: np.ndarray, space: np.ndarray) -> Wanted:
+        own = [np.unique(terms[weights[terms] > 0]) for _, _, terms in parts]
+        shares = np.concatenate([weights[some] / weights[terms].sum() for some, (_, _, terms) in zip(own, parts)])
+        terms, holders = np.concatenate(own), np.repeat(np.arange(len(parts)), [len(some) for some in own])
+        order = np.argsort(terms, kind="stable")
+        vectors = _unit(np.stack([space[terms].sum(axis=0) for _, _, terms in parts]))
+        return Wanted(width, [part[:2] for part in parts], vectors, np.searchsorted(terms[order], np.arange(TERMS + 1)), holders[order], shares[order])
+
+    def held(self, terms: np.ndarray, block: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """The share of each part's term weight that each passage holds.
+
+        ``terms`` stand in the blocks ``block``, and ``text`` has the text of every block.
+        """
+        sizes = self.begins[terms + 1] - self.begins[terms]
+        entry = np.arange(sizes.sum()) + np.repeat(self.begins[terms] - np.cumsum(sizes) + sizes, sizes)
+        cell = np.repeat(block * len(self.parts), sizes) + self.holders[entry]
+        shares = np.bincount(cell, self.shares[entry], len(text) * len(self.parts))
+        return _passages(shares.reshape(len(text), -1), self.width, text)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, least_item: float = 0.7, least_answer: float = 0.5) -> Column:
@@ -221,17 +271,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, leas
     """
     items = benchmark_items(benchmark)
     weights = term_weights(docs, items)
-    space, groups = latent_space(docs, weights), []
+    space = latent_space(docs, weights)
     parts = [(item, place, _terms(words)) for item in items for place, words in item.parts()]
-    for width, chosen in ((SHORT, [p for p in parts if len(p[2]) <= SHORT_ITEM]), (LONG, [p for p in parts if len(p[2]) > SHORT_ITEM])):
-        if chosen:
-            held = np.zeros((len(chosen), TERMS), np.float32)
-            for n, (_, _, terms) in enumerate(chosen):
-                held[n, terms] = weights[terms] / weights[terms].sum()
-            wanted = _unit(np.stack([space[terms].sum(axis=0) for _, _, terms in chosen]))
-            groups.append((width, [(item, place) for item, place, _ in chosen], wanted, held))
+    by_width = {SHORT: [p for p in parts if len(p[2]) <= SHORT_ITEM], LONG: [p for p in parts if len(p[2]) > SHORT_ITEM]}
+    groups = [Wanted.of(width, chosen, weights, space) for width, chosen in by_width.items() if chosen]
     shared = docs.sparkSession.sparkContext.broadcast((space, groups, weights > 0))
 
+    def candidates(wanted: Wanted, passages: np.ndarray, terms: np.ndarray, block: np.ndarray, text: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, first and last word, and part, for each passage near a part."""
+        step = max(1, CELLS // len(wanted.parts))
+        for at in range(0, len(passages), step):
+            near = passages[at : at + step] @ wanted.vectors.T >= cosine
+            last = min(at + step + wanted.width - 1, len(text))
+            some = slice(*np.searchsorted(block, [at, last]))
+            near &= wanted.held(terms[some], block[some] - at, text[at:last])[: len(near)] >= 0.2
+            row, part = np.divmod(np.flatnonzero(near), len(wanted.parts))
+            row += at
+            ends = np.minimum(starts[row] + wanted.width * STEP, bounds[text[row] + 1])
+            yield from zip(text[row].tolist(), starts[row].tolist(), ends.tolist(), part.tolist())
+
     def search(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, dict]]:
         space, groups, telling = shared.value
         starts, firsts = _blocks(bounds, STEP)
@@ -240,24 +298,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, leas
         terms, ends = _terms(hashes), np.append(starts[1:], len(hashes))
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(firsts))
         block, some = np.repeat(np.arange(len(starts)), ends - starts), telling[terms]
-        passed = np.concatenate([[0], np.cumsum(some)])
-        blocks = _sums(space, terms[some], block[some], len(starts))
+        terms, block = terms[some], block[some]
+        blocks = _sums(space, terms, block, len(starts))
         seen = set()
-        for width, parts, wanted, held in groups:
-            passages = blocks.copy()
-            for apart in range(1, width):
-                passages[:-apart] += blocks[apart:] * (text[apart:] == text[:-apart])[:, None]
-            row, column = np.nonzero(_unit(passages) @ wanted.T >= cosine)
-            first, last = starts[row], np.minimum(starts[row] + width * STEP, bounds[text[row] + 1])
-            near = _shared_weight(terms[some], passed[first], passed[last], column, held) >= 0.2
-            for doc, begin, end, number in zip(text[row[near]].tolist(), first[near].tolist(), last[near].tolist(), column[near].tolist()):
-                item, place = parts[number]
+        for wanted in groups:
+            passages = _unit(_passages(blocks, wanted.width, text))
+            for doc, begin, end, number in candidates(wanted, passages, terms, block, text, starts, bounds):
+                item, place = wanted.parts[number]
                 if (doc, item.item_id) in seen:
                     continue
                 region = hashes[max(bounds[doc], begin - len(item.words)) : min(bounds[doc + 1], end + len(item.words))].tolist()
-                matched = common_subsequence(item.words.tolist(), region) / len(item.words)
+                words = item.words.tolist()
+                if sum(map(set(region).__contains__, words)) / len(words) < least_item:
+                    continue  # a subsequence can't be longer
+                matched = common_subsequence(words, region) / len(words)
+                if matched < least_item:
+                    continue
                 answer = common_subsequence(item.answer.tolist(), region) / max(1, len(item.answer))
-                if matched >= least_item and (answer >= least_answer or not len(item.answer)):
+                if answer >= least_answer or not len(item.answer):
                     seen.add((doc, item.item_id))
                     yield doc, {"item_id": item.item_id, "matched": matched, "answer_matched": answer, "word": int(max(0, begin - place - bounds[doc]))}
 
