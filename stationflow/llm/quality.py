@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -20,8 +20,10 @@ from stationflow.llm.text_bytes import byte_slices
 
 #: Bytes of a passage, and hash buckets for its pairs of neighbouring bytes.
 PASSAGE, BUCKETS = 1024, 512
-#: Labelled documents to learn from at most, and passages of each.
-MOST_LABELLED, MOST_PASSAGES = 8000, 64
+#: Labelled documents to learn from at most, and passages of all of them together.
+MOST_LABELLED, MOST_PASSAGES = 8000, 1 << 15
+#: A document with over one in so many of these passages is scored, but not learned from.
+LEAST_DOCUMENTS = 16
 HIDDEN, ATTENTION = 24, 12
 
 
@@ -110,7 +112,7 @@ def _passages(texts: pa.Array) -> pa.Array:
     for data, offsets in byte_slices(texts):
         rows, firsts = encode_passages(data, offsets)
         for a, b in zip(firsts, firsts[1:]):
-            found.append(rows[np.unique(np.linspace(a, b - 1, min(b - a, MOST_PASSAGES)).astype(int))].tobytes())
+            found.append(rows[a:b].tobytes())
     return pa.array(found, pa.binary())
 
 
@@ -122,12 +124,17 @@ def held_out() -> Column:
 def train_quality(docs: DataFrame, labels: DataFrame) -> AttentionModel:
     """A model of ``labels.quality`` (0 or 1), from the texts of ``docs``.
 
-    Learns from at most ``MOST_LABELLED`` labelled documents outside the held
-    out quarter, chosen by hash, and of very long ones from ``MOST_PASSAGES``
-    evenly spaced passages. Without any, every score is 0.5.
+    Learns from labelled documents outside the held out quarter, chosen by
+    hash: at most ``MOST_LABELLED``, and no more than have ``MOST_PASSAGES``
+    passages together, each with its whole text. Documents with both labels are
+    left out. Without any, every score is 0.5.
     """
-    chosen = labels.where("quality in (0, 1)").where(~held_out()).select("doc_id", "quality").dropDuplicates(["doc_id"])
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED)
+    agreed = labels.where("quality in (0, 1)").where(~held_out()).groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("other"))
+    labelled = agreed.where("quality = other").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED)
+    passages = F.greatest(F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / PASSAGE), F.lit(1))
+    sized = docs.select("doc_id", passages.alias("passages")).join(F.broadcast(labelled), "doc_id").groupBy("doc_id", "quality").agg(F.sum("passages").alias("passages"))
+    so_far = F.sum("passages").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))  # over MOST_LABELLED rows at most
+    chosen = sized.where(F.col("passages") <= MOST_PASSAGES // LEAST_DOCUMENTS).withColumn("so_far", so_far).where(F.col("so_far") <= MOST_PASSAGES).select("doc_id", "quality")
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", _passages("text").alias("passages")).collect()
     if not rows:
         blank = AttentionModel.new(0)

@@ -169,6 +169,47 @@ def test_quality_is_learned_from_other_documents(spark, empty):
     assert quality.drop_low_quality(empty, labels.limit(0)).count() == 0
 
 
+def test_quality_is_learned_from_whole_texts(spark, monkeypatch):
+    learned = {}
+    monkeypatch.setattr(quality, "fit", lambda bags, labels: learned.update(bags=[len(b) for b in bags], labels=labels.tolist()))
+    monkeypatch.setattr(quality, "MOST_PASSAGES", 1600)
+    sizes = {n: 1024 * (90 if n % 3 else 1) for n in range(60)} | {60: 1024 * 101, 61: 10}
+    texts = spark.createDataFrame([(n, "x" * size) for n, size in sizes.items()], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(n, 1) for n in range(61)] + [(61, 1), (61, 0), (0, 1)], "doc_id bigint, quality int")
+    quality.train_quality(texts, labels)
+    assert set(learned["bags"]) == {1, 90} and 1600 - 90 < sum(learned["bags"]) <= 1600
+    assert set(learned["labels"]) == {1.0}
+
+
+def test_leaks_equal_brute_force(spark):
+    draw = random.Random(21)
+    items = [made_up(draw, draw.randrange(12, 40)) + ". " + made_up(draw, 5) for _ in range(12)]
+    texts = []
+    for n in range(80):  # invented texts, each with an item in which a share of the words is exchanged
+        kept = draw.choice([0.3, 0.5, 0.9, 1])
+        words = [w if draw.random() < kept else made_up(draw, 1) for w in items[n % 12].split()]
+        texts.append(f"{made_up(draw, 60)} {' '.join(words)} {made_up(draw, 60)}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    leaks = decontaminate.find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string"))
+    found = {(r.doc_id, x.item_id) for r in docs.select("doc_id", leaks.alias("leaks")).collect() for x in r.leaks}
+
+    def common(a: list[str], b: list[str]) -> float:
+        row = [0] * (len(b) + 1)
+        for x in a:
+            new = [0]
+            for j, y in enumerate(b, 1):
+                new.append(row[j - 1] + 1 if x == y else max(row[j], new[-1]))
+            row = new
+        return row[-1] / len(a)
+
+    split = lambda text: text.replace(".", " ").split()
+    wanted = {
+        (d, i) for d, text in enumerate(texts) for i, item in enumerate(items)
+        if common(split(item), split(text)) >= 0.7 and common(split(item.split(". ")[1]), split(text)) >= 0.5
+    }
+    assert found == wanted and 30 < len(wanted) < 80
+
+
 def test_repeated_passages(docs, empty):
     found = {r.doc_id: r for r in substrings.repeated_passages(docs).collect()}
     assert set(found) == {0, 1, 2, 40, 41, 42, 43, 44, 45, 52}
