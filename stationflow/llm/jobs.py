@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stationflow.llm.decontaminate import find_leaks
 from stationflow.llm.lines import repeated_lines
-from stationflow.llm.mixing import mix_documents
+from stationflow.llm.mixing import mix_documents, with_places
 from stationflow.llm.quality import held_out, quality_score, train_quality
 from stationflow.llm.ranked_search import search_documents
 from stationflow.llm.resharding import number_slots, reshard
@@ -82,8 +82,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words training takes from every document, by its source's target weight."""
-    return mix_documents(_read(spark, folder, "documents"))
+    """How many words training takes from every document, by its source's target weight, and its places in training."""
+    return with_places(mix_documents(_read(spark, folder, "documents")))
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:

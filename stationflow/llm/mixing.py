@@ -102,6 +102,25 @@ def mix_documents(
     )
 
 
+def _moments(mixed: DataFrame) -> DataFrame:
+    """Every moment at which a document is due; rows without an id can't be placed."""
+    return mixed.where("doc_id is not null").select("doc_id", F.explode("positions").alias("position")).distinct()
+
+
+def with_places(mixed: DataFrame) -> DataFrame:
+    """Add ``places``: a document's numbers, from 1, in the order in which training takes all documents.
+
+    ``mixed`` comes from :func:`mix_documents`. All moments are sorted over the
+    whole mix, ties by id, and numbered. Documents that aren't taken have no
+    places; rows that share an id share them.
+    """
+    mixed = stored(mixed, "mixed-documents")
+    due = _moments(mixed).select(F.lit(0).alias("mix"), "doc_id", "position", F.lit(1).alias("one"))
+    numbered = running_totals(due, "mix", ["position", "doc_id"], "one")
+    places = numbered.groupBy("doc_id").agg(F.sort_array(F.collect_list((F.col("before") + 1).cast("bigint"))).alias("places"))
+    return mixed.join(places, "doc_id", "left").withColumn("places", F.coalesce("places", F.array().cast("array<bigint>")))
+
+
 def training_order(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as training takes them: each as often as it is due, sorted by position.
 
@@ -109,6 +128,6 @@ def training_order(docs: DataFrame, **options) -> DataFrame:
     like those that the mix doesn't take, are left out. Rows that share an id
     are taken once per position.
     """
-    due = mix_documents(docs, **options).select("doc_id", F.explode("positions").alias("position")).distinct()
+    due = _moments(mix_documents(docs, **options))
     rows = docs.select("doc_id", F.struct("*").alias("row"))  # as one column, so that no name of docs clashes
     return rows.join(due, "doc_id").orderBy("position", "doc_id").select("row.*")

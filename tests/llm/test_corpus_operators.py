@@ -111,6 +111,14 @@ def test_mix_reaches_its_targets(docs, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
+def test_documents_know_their_places_in_training(docs, empty):
+    placed = mixing.with_places(mixing.mix_documents(docs)).collect()
+    assert all(len(r.places) == len(r.positions) for r in placed)
+    found = {place: r.doc_id for r in placed for place in r.places}
+    assert [found[n + 1] for n in range(len(found))] == [r.doc_id for r in mixing.training_order(docs).collect()]
+    assert mixing.with_places(mixing.mix_documents(empty)).count() == 0
+
+
 def test_flow_moves_the_fewest_bytes():
     cost = [[int(a != b) for b in range(3)] for a in range(2)]
     flow = resharding.cheapest_flow([60, 30], [30, 30, 30], cost)
