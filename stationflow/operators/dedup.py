@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-OBSERVATION_KEY = ("station_id", "date", "datatype")
+# In the order of a series, so that one sort serves grouping, signals and files.
+OBSERVATION_KEY = ("station_id", "datatype", "date")
 
 
 def keep_latest(
@@ -48,7 +49,7 @@ def current_observations(observations: DataFrame) -> DataFrame:
         OBSERVATION_KEY,
         order=("fetched_at", "record_id"),
         values=("value",),
-    )
+    ).select("station_id", "date", "datatype", "value")
 
 
 def union_batches(stored: DataFrame, batch: DataFrame) -> DataFrame:

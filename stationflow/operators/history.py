@@ -52,7 +52,9 @@ def observation_revisions(observations: DataFrame, rules: DataFrame) -> DataFram
     )
     extreme = lambda value: extreme_flag(F.col(value), F.col("above"), F.col("below"))
     return attach_rules(changed, rules).select(
-        *OBSERVATION_KEY,
+        "station_id",
+        "date",
+        "datatype",
         "record_id",
         F.col("fetched_at").alias("revised_at"),
         "old_value",

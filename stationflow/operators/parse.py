@@ -36,6 +36,7 @@ def melt_records(
     carry: tuple[str, ...] = ("record_id", "batch_id", "fetched_at"),
     requested_col: str = "requested_station",
     divisor: int = 10,
+    by_station: bool = False,
 ) -> DataFrame:
     """One row per measurement key of every record with a valid date.
 
@@ -46,6 +47,10 @@ def melt_records(
     plain filter on the key column compiles into the generated code, while a
     ``map_filter`` lambda is interpreted and would be evaluated again by the
     filters Catalyst infers for ``explode``.
+
+    With ``by_station`` each station's records are brought together first. A
+    record is far smaller than its observations, and what is then grouped by
+    station, or by station and more, needs no further shuffle.
     """
     record = F.col(record_col)
     dated = raw.select(
@@ -54,6 +59,8 @@ def melt_records(
         record_date(_date_text(record)).alias("date"),
         record.alias("_record"),
     ).filter(F.col("date").isNotNull())
+    if by_station:
+        dated = dated.repartition("station_id")
     return dated.select(
         *carry,
         "station_id",

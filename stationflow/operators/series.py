@@ -51,13 +51,17 @@ def trailing_mean(value: Column, window, rows: int, value_scale: int = 1) -> Col
     Values carry at most ``value_scale`` decimals (tenths for station data), so
     they are summed as exact integers and divided once. The result is the
     correctly rounded mean, independent of the order the frame is summed in.
+    A frame's sum is the running sum less the one from before the frame: Spark
+    carries running sums from row to row, but adds up a moving frame anew.
     """
     factor = 10**value_scale
-    frame = window.rowsBetween(-(rows - 1), Window.currentRow)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = window.rowsBetween(Window.unboundedPreceding, -rows)
     scaled = F.round(value * F.lit(float(factor))).cast("decimal(20,0)")  # sums of huge readings exceed a bigint
-    total = F.sum(scaled).over(frame).cast("double")
-    count = F.count(scaled).over(frame).cast("double")
-    return total / (count * F.lit(float(factor)))
+    total = F.sum(scaled).over(so_far) - F.coalesce(F.sum(scaled).over(before), F.lit(0).cast("decimal(20,0)"))
+    count = F.count(scaled).over(so_far) - F.count(scaled).over(before)
+    # A frame without values has no mean.
+    return F.when(count > 0, total.cast("double") / (count.cast("double") * F.lit(float(factor))))
 
 
 def severity(
@@ -106,30 +110,27 @@ def add_signals(
     flagged = attach_rules(values, rules).withColumn(
         "is_extreme", extreme_flag(value, above, below)
     )
-    position = F.row_number().over(w)
-    last_normal = F.max(F.when(~F.col("is_extreme"), position)).over(running)
+    # Everything that one pass over a series can tell is asked for together.
+    seen = flagged.withColumns(
+        {
+            "rolling_avg_7d": trailing_mean(value, w, 7, value_scale),
+            "rolling_avg_30d": trailing_mean(value, w, 30, value_scale),
+            "_max": F.max(value).over(whole),
+            "_min": F.min(value).over(whole),
+            "_position": F.row_number().over(w),
+        }
+    )
+    last_normal = F.max(F.when(~F.col("is_extreme"), F.col("_position"))).over(running)
     return (
-        flagged.withColumn("rolling_avg_7d", trailing_mean(value, w, 7, value_scale))
-        .withColumn("rolling_avg_30d", trailing_mean(value, w, 30, value_scale))
-        .withColumn("deviation", value - F.col("rolling_avg_7d"))
-        .withColumn(
-            "severity_score",
-            severity(
-                value,
-                above,
-                below,
-                F.col("is_extreme"),
-                F.max(value).over(whole),
-                F.min(value).over(whole),
-            ),
-        )
+        seen.withColumn("deviation", value - F.col("rolling_avg_7d"))
+        .withColumn("severity_score", severity(value, above, below, F.col("is_extreme"), F.col("_max"), F.col("_min")))
         .withColumn(
             "consecutive_days",
-            F.when(F.col("is_extreme"), position - F.coalesce(last_normal, F.lit(0)))
+            F.when(F.col("is_extreme"), F.col("_position") - F.coalesce(last_normal, F.lit(0)))
             .otherwise(F.lit(0))
             .cast("int"),
         )
-        .drop("above", "below")
+        .drop("above", "below", "_max", "_min", "_position")
     )
 
 

@@ -19,9 +19,9 @@ def station_days(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "station_days")
 
 
-def observations(spark: SparkSession, root: str) -> DataFrame:
+def observations(spark: SparkSession, root: str, by_station: bool = False) -> DataFrame:
     """All parsed observations, repeated deliveries included."""
-    return parse.melt_records(station_days(spark, root))
+    return parse.melt_records(station_days(spark, root), by_station=by_station)
 
 
 def rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +31,7 @@ def rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def current(spark: SparkSession, root: str) -> DataFrame:
     """Latest delivered version per station, date and datatype."""
-    return dedup.current_observations(observations(spark, root))
+    return dedup.current_observations(observations(spark, root, by_station=True))
 
 
 def stored_current(spark: SparkSession, root: str, job: str) -> DataFrame:

@@ -6,8 +6,9 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from stationflow.operators import dedup, rules, series, star
+from stationflow.operators import dedup, parse, rules, series, star
 from stationflow.schemas import LOCATION_LOOKUP, OBSERVATIONS, STATIONS
 
 DAY0 = dt.date(2024, 1, 1)
@@ -183,3 +184,20 @@ def test_facts_keep_rows_and_nulls(spark):
     facts = star.build_facts(obs, stations, spark.createDataFrame(STANDARD, RULES_SCHEMA)).collect()
     got = sorted((f.station_id, f.observation_id, f.date_id, f.location_id, f.is_extreme) for f in facts)
     assert got == [("QX1", "2024-01-15_TMAX", 20240115, 7, False), ("QX9", "2024-01-15_TMAX", 20240115, None, True)]
+
+
+def test_signals_of_raw_records_take_one_shuffle_and_one_sort(spark):
+    schema = "record_id bigint, batch_id bigint, requested_station string, fetched_at timestamp, record map<string,string>"
+    current = dedup.current_observations(parse.melt_records(spark.createDataFrame([], schema), by_station=True))
+    bounds = spark.createDataFrame([], "datatype string, above double, below double")
+    plan = series.weather_signals(series.drop_missing_values(current), bounds)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+
+
+def test_trailing_means_equal_those_of_each_frame(spark):
+    values = [round(0.1 * (n * 37 % 101) - 4, 1) for n in range(45)]
+    rows = spark.createDataFrame([("A", "TMAX", n, v) for n, v in enumerate(values)], "station_id string, datatype string, date int, value double")
+    found = rows.select("date", series.trailing_mean(F.col("value"), series.series_window(), 7).alias("mean")).collect()
+    for n, mean in found:
+        frame = [round(v * 10) for v in values[max(0, n - 6): n + 1]]
+        assert mean == sum(frame) / (len(frame) * 10.0)
