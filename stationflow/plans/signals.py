@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators import dedup, series
+from stationflow.operators.joins import STATIONS_MAX_ROWS, broadcast_if_small
 from stationflow.plans import inputs
 from stationflow.plans.loads import store_table
 from stationflow.session import new_run_dir
@@ -63,27 +64,33 @@ def longest_streaks(spark: SparkSession, root: str) -> DataFrame:
 BATCH_SIGNAL_COLUMNS = (*series.SIGNAL_COLUMNS, "batch_id")
 
 
-def batch_scoped_signals(observations: DataFrame, rules: DataFrame) -> DataFrame:
+def latest_fetches(observations: DataFrame) -> DataFrame:
+    """When each batch fetched its last observation."""
+    return observations.groupBy("batch_id").agg(F.max("fetched_at").alias("_batch_at"))
+
+
+def batch_scoped_signals(observations: DataFrame, rules: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
     """Signals computed inside each fetch batch alone, then the last batch per row kept.
 
     Equivalent to upserting batch by batch in order of each batch's greatest
     ``fetched_at`` (ties by batch_id), without a driver-side loop: every batch is
-    one more window partition, and the final pick is one grouped max.
+    one more window partition, and the final pick is one grouped max. Pass
+    stored ``fetches`` (of :func:`latest_fetches`) to spare a shuffle of all signals.
     """
     per_batch = dedup.keep_latest(
         observations,
-        ("batch_id", "station_id", "date", "datatype"),
+        ("batch_id", "station_id", "datatype", "date"),
         order=("fetched_at", "record_id"),
         values=("value",),
     )
     values = series.drop_missing_values(per_batch)
     scoped = series.add_signals(values, rules, key=("batch_id", "station_id", "datatype"))
-    batch_order = observations.groupBy("batch_id").agg(F.max("fetched_at").alias("_batch_at"))
+    batch_order = latest_fetches(observations) if fetches is None else broadcast_if_small(fetches, STATIONS_MAX_ROWS)
     ranked = scoped.join(batch_order, "batch_id")
     signal_values = [c for c in BATCH_SIGNAL_COLUMNS if c not in ("station_id", "date", "datatype")]
     return dedup.keep_latest(
         ranked,
-        ("station_id", "date", "datatype"),
+        dedup.OBSERVATION_KEY,
         order=("_batch_at", "batch_id"),
         values=signal_values,
     ).select(*BATCH_SIGNAL_COLUMNS)
@@ -91,4 +98,5 @@ def batch_scoped_signals(observations: DataFrame, rules: DataFrame) -> DataFrame
 
 def signals_batch_scope(spark: SparkSession, root: str) -> DataFrame:
     """The original per-batch signals: each fetch batch computed alone, later batches winning."""
-    return batch_scoped_signals(inputs.observations(spark, root), inputs.standard_rules(spark, root))
+    fetches = materialize(latest_fetches(inputs.observations(spark, root)), f"{new_run_dir(spark, 'signals_batch_scope')}/fetches")
+    return batch_scoped_signals(inputs.observations(spark, root, by_station=True), inputs.standard_rules(spark, root), fetches)
