@@ -7,6 +7,7 @@ records, ids and pages below are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import json
 
 import pytest
@@ -137,6 +138,7 @@ def test_csv_append_doubles_and_snapshot_replaces(spark, workdir):
         lake.append_csv(df2, f"{workdir}/csv")
         lake.write_snapshot(df2, f"{workdir}/snap")
     assert lake.read_csv(spark, f"{workdir}/csv", schemas.EXTREME_EVENTS).count() == 4
+    assert all(name.endswith(".csv.gz") for name in os.listdir(f"{workdir}/csv") if name.startswith("part-"))
     assert spark.read.parquet(f"{workdir}/snap").count() == 2
 
 
