@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +83,14 @@ def test_page_numbers_stay_as_written(spark):
     }
     assert (second.ordinal, second.record) == (3, {"a": "2.0"})
     assert {r.page_id for r in malformed_pages(pages).collect()} == {2, 3}
+
+
+def test_upserts_into_station_partitions_write_each_row_once(spark, workdir, monkeypatch):
+    def rows(*values):
+        return spark.createDataFrame([(s, dt.date(2024, 1, 1), "TMAX", v) for s, v in values], schemas.OBSERVATIONS)
+
+    monkeypatch.setattr(lake, "_write_staging", None)
+    for batch in (rows(("A", 1.0), ("B", 2.0)), rows(("B", 3.0), (None, 4.0))):
+        lake.upsert(batch, f"{workdir}/t", ("station_id", "datatype", "date"), schemas.OBSERVATIONS)
+    stored = spark.read.schema(schemas.OBSERVATIONS).parquet(f"{workdir}/t").select("station_id", "value").collect()
+    assert {tuple(r) for r in stored} == {("A", 1.0), ("B", 3.0), (None, 4.0)} and len(stored) == 3
