@@ -10,8 +10,9 @@ import pytest
 
 from stationflow import schemas
 from stationflow.operators import quality as checks
-from stationflow.plans import extremes, inputs, marts, observations, quality, reports, signals, star
+from stationflow.plans import extremes, inputs, loads, marts, observations, quality, reports, signals, sinks, star
 from stationflow.session import shared_dir
+from stationflow.sinks import lake
 from test_loads_and_sinks import record, write_inputs
 
 STATION = "USC00213567"
@@ -75,6 +76,14 @@ def test_raw_records_are_read_once(spark, root, monkeypatch, query):
     assert len(reads) == 1
 
 
+def test_published_tables_are_opened_once(spark, root, monkeypatch):
+    opened = []
+    read = lake.try_read
+    monkeypatch.setattr(lake, "try_read", lambda spark, path, schema: opened.append(path.rpartition("/")[2]) or read(spark, path, schema))
+    sinks.sink_lake_layout(spark, root)
+    assert sorted(name for name in opened if name in loads.PUBLISHED_TABLES) == sorted(loads.PUBLISHED_TABLES)
+
+
 DAY = dt.date(2024, 1, 1)
 FACT = (STATION, "2024-01-01_TMAX", 20240101, DAY, 1, "TMAX", 36.0, True)
 SIGNAL = (STATION, DAY, "TMAX", 36.0, 36.0, 36.0, 0.0, True, 1.0, 1)
