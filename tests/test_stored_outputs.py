@@ -84,6 +84,11 @@ def test_published_tables_are_opened_once(spark, root, monkeypatch):
     assert sorted(name for name in opened if name in loads.PUBLISHED_TABLES) == sorted(loads.PUBLISHED_TABLES)
 
 
+def test_materialized_signals_are_not_computed_again(spark, root):
+    marts.sink_materialize(spark, root)
+    assert "Window" not in spark.table("stg_signals")._jdf.queryExecution().toString()
+
+
 DAY = dt.date(2024, 1, 1)
 FACT = (STATION, "2024-01-01_TMAX", 20240101, DAY, 1, "TMAX", 36.0, True)
 SIGNAL = (STATION, DAY, "TMAX", 36.0, 36.0, 36.0, 0.0, True, 1.0, 1)
