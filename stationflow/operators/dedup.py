@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.operators import parse
+
 # In the order of a series, so that one sort serves grouping, signals and files.
 OBSERVATION_KEY = ("station_id", "datatype", "date")
 
@@ -52,6 +54,25 @@ def current_observations(observations: DataFrame) -> DataFrame:
     ).select("station_id", "date", "datatype", "value")
 
 
+def current_from_records(raw: DataFrame) -> DataFrame:
+    """:func:`current_observations` of raw records, with each station's rows in one task.
+
+    The versions of a day are compared as whole records, of which there are far
+    fewer than observations: a record keeps the measurements that no later
+    record of its station and day holds. Records are dealt out by station and
+    day for that, so one station delivered over and over is shared by many
+    tasks. Only what is left, a calendar's worth at most, is gathered by station.
+    """
+    version = ("fetched_at", "record_id")
+    dated = parse.dated_records(raw, carry=version).repartition("station_id", "date")
+    latest_first = Window.partitionBy("station_id", "date").orderBy(*[F.desc(c) for c in version])
+    keys = F.map_keys("_record")
+    later = F.collect_set(keys).over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    compared = dated.select("station_id", "date", "_record", F.flatten(later).alias("_later"))
+    left = compared.where((F.size("_later") == 0) | (F.size(F.array_except(keys, "_later")) > 0))
+    return parse.melt_dated(left.repartition("station_id"), replaced="_later")
+
+
 def union_batches(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Bag union of stored rows and a new batch, aligned by column name.
 

@@ -30,6 +30,41 @@ def station_of(record: Column, requested_station: Column) -> Column:
     return F.coalesce(second_token(record.getItem("STATION")), requested_station)
 
 
+def dated_records(
+    raw: DataFrame,
+    record_col: str = "record",
+    carry: tuple[str, ...] = ("record_id", "batch_id", "fetched_at"),
+    requested_col: str = "requested_station",
+) -> DataFrame:
+    """Every record with a valid date: ``carry`` columns, station_id, date and the record as ``_record``."""
+    record = F.col(record_col)
+    return raw.select(
+        *carry,
+        station_of(record, F.col(requested_col)).alias("station_id"),
+        record_date(_date_text(record)).alias("date"),
+        record.alias("_record"),
+    ).filter(F.col("date").isNotNull())
+
+
+def melt_dated(dated: DataFrame, carry: tuple[str, ...] = (), divisor: int = 10, replaced: str | None = None) -> DataFrame:
+    """One row per measurement key of :func:`dated_records`.
+
+    ``replaced`` names a column with a list of keys to leave out of each record.
+
+    The whole map is exploded and the record keys filtered out afterwards: a
+    plain filter on the key column compiles into the generated code, while a
+    ``map_filter`` lambda is interpreted and would be evaluated again by the
+    filters Catalyst infers for ``explode``.
+    """
+    wanted = ~F.col("datatype").isin(*RECORD_KEYS)
+    if replaced:
+        wanted = wanted & ~F.array_contains(replaced, F.col("datatype"))
+    columns = (*carry, "station_id", "date")
+    return dated.select(
+        *columns, *([replaced] if replaced else []), F.explode("_record").alias("datatype", "_text")
+    ).filter(wanted).select(*columns, "datatype", tenths_value(F.col("_text"), divisor).alias("value"))
+
+
 def melt_records(
     raw: DataFrame,
     record_col: str = "record",
@@ -43,36 +78,14 @@ def melt_records(
     A key present with a null value gives a row with a null value; an absent key
     gives none. Output: ``carry`` columns, station_id, date, datatype, value.
 
-    The whole map is exploded and the record keys filtered out afterwards: a
-    plain filter on the key column compiles into the generated code, while a
-    ``map_filter`` lambda is interpreted and would be evaluated again by the
-    filters Catalyst infers for ``explode``.
-
     With ``by_station`` each station's records are brought together first. A
     record is far smaller than its observations, and what is then grouped by
     station, or by station and more, needs no further shuffle.
     """
-    record = F.col(record_col)
-    dated = raw.select(
-        *carry,
-        station_of(record, F.col(requested_col)).alias("station_id"),
-        record_date(_date_text(record)).alias("date"),
-        record.alias("_record"),
-    ).filter(F.col("date").isNotNull())
+    dated = dated_records(raw, record_col, carry, requested_col)
     if by_station:
         dated = dated.repartition("station_id")
-    return dated.select(
-        *carry,
-        "station_id",
-        "date",
-        F.explode("_record").alias("datatype", "_text"),
-    ).filter(~F.col("datatype").isin(*RECORD_KEYS)).select(
-        *carry,
-        "station_id",
-        "date",
-        "datatype",
-        tenths_value(F.col("_text"), divisor).alias("value"),
-    )
+    return melt_dated(dated, carry, divisor)
 
 
 def observed_days(raw: DataFrame, record_col: str = "record", requested_col: str = "requested_station") -> DataFrame:

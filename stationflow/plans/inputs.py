@@ -31,7 +31,7 @@ def rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def current(spark: SparkSession, root: str) -> DataFrame:
     """Latest delivered version per station, date and datatype."""
-    return dedup.current_observations(observations(spark, root, by_station=True))
+    return dedup.current_from_records(station_days(spark, root))
 
 
 def stored_current(spark: SparkSession, root: str, job: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, Stri
 from stationflow import schemas
 from stationflow.functions.columns import RECORD_START, window_end
 from stationflow.operators import parse, rules, series, star
-from stationflow.operators.dedup import OBSERVATION_KEY, current_observations
+from stationflow.operators.dedup import OBSERVATION_KEY, current_from_records
 from stationflow.operators.joins import STATIONS_MAX_ROWS, broadcast_if_small
 from stationflow.plans import inputs
 from stationflow.session import apply_job_conf, new_run_dir
@@ -287,7 +287,7 @@ def load_all(spark: SparkSession, root: str, lake_root: str, scope: str = "histo
     raw = inputs.station_days(spark, root)
     quarantine_records(parse.reject_records(raw), f"{lake_root}/rejects/rejected_records")
     work = work_dir(lake_root)
-    batch = materialize(current_observations(parse.melt_records(raw, by_station=True)), f"{work}/current")
+    batch = materialize(current_from_records(raw), f"{work}/current")
     publish_batch(spark, lake_root, batch, reference_inputs(spark, root), scope=scope, csv=csv)
     lake.remove_own_folder(spark, work)
 

@@ -201,3 +201,31 @@ def test_trailing_means_equal_those_of_each_frame(spark):
     for n, mean in found:
         frame = [round(v * 10) for v in values[max(0, n - 6): n + 1]]
         assert mean == sum(frame) / (len(frame) * 10.0)
+
+
+RAW_SCHEMA = "record_id bigint, batch_id bigint, requested_station string, fetched_at timestamp, record map<string,string>"
+
+
+def test_latest_versions_picked_by_record_equal_those_picked_by_observation(spark):
+    # Made-up deliveries: few days, many versions with different keys, copies and null values.
+    rng = random.Random(5)
+    rows = []
+    for n in range(300):
+        keys = rng.sample(("TMAX", "TMIN", "PRCP", "SNOW"), rng.randint(0, 4))
+        record = {"DATE": f"2024-01-0{rng.randint(1, 9)}T00:00:00"} | {k: rng.choice((None, str(n))) for k in keys}
+        row = (n, 1, rng.choice(("QX1", "QX2", None)), dt.datetime(2025, 1, rng.randint(1, 5)), record)
+        rows += [row] * rng.randint(1, 2)
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    by_record = dedup.current_from_records(raw)
+    by_observation = dedup.current_observations(parse.melt_records(raw))
+    assert by_record.columns == by_observation.columns
+    assert sorted(map(repr, by_record.collect())) == sorted(map(repr, by_observation.collect()))
+
+
+def test_a_station_delivered_often_is_dealt_out_by_day(spark):
+    rows = [(n, 1, "QX1", dt.datetime(2025, 1, 1), {"DATE": f"2024-01-{n % 28 + 1:02d}", "TMAX": "1"}) for n in range(280)]
+    current = dedup.current_from_records(spark.createDataFrame(rows, RAW_SCHEMA))
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2 and "date#" in exchanges[-1] and "date#" not in exchanges[0]
+    assert current.count() == 28
