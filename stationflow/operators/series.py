@@ -48,6 +48,23 @@ def series_window(key: Sequence[str] = SERIES_KEY):
     return Window.partitionBy(*key).orderBy("date")
 
 
+def _summands(value: Column, value_scale: int) -> tuple[Column, Column]:
+    """A value as an exact integer in two parts: multiples of ``_PART`` and what is left.
+
+    Sums of huge readings exceed a bigint, and decimals of that size are slow to add up.
+    """
+    scaled = F.when(F.abs(value) < F.lit(float("inf")), F.round(value * F.lit(float(10**value_scale))))
+    rest = scaled % F.lit(_PART)
+    return ((scaled - rest) / F.lit(_PART)).cast("bigint"), rest.cast("bigint")
+
+
+def _frame_mean(until_now: Sequence[Column], before: Sequence[Column], value_scale: int) -> Column:
+    """Mean of a frame from running (high, rest, count) sums now and before the frame."""
+    high, rest, count = (now - F.coalesce(then, F.lit(0)) for now, then in zip(until_now, before))
+    # A frame without values has no mean.
+    return F.when(count > 0, (high * F.lit(_PART) + rest) / (count * F.lit(float(10**value_scale))))
+
+
 def trailing_mean(value: Column, window, rows: int, value_scale: int = 1) -> Column:
     """Mean of this row and up to ``rows - 1`` earlier rows of the series.
 
@@ -56,24 +73,14 @@ def trailing_mean(value: Column, window, rows: int, value_scale: int = 1) -> Col
     correctly rounded mean, independent of the order the frame is summed in.
     A frame's sum is the running sum less the one from before the frame: Spark
     carries running sums from row to row, but adds up a moving frame anew.
-
-    Sums of huge readings exceed a bigint, and decimals of that size are slow to
-    add up. Each integer is therefore summed in two parts, as multiples of
-    ``_PART`` and what is left.
     """
-    factor = 10**value_scale
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = window.rowsBetween(Window.unboundedPreceding, -rows)
-    scaled = F.when(F.abs(value) < F.lit(float("inf")), F.round(value * F.lit(float(factor))))
-    rest = scaled % F.lit(_PART)
+    high, rest = _summands(value, value_scale)
 
-    def in_frame(part: Column) -> Column:
-        return F.sum(part).over(so_far) - F.coalesce(F.sum(part).over(before), F.lit(0))
+    def sums(last: int) -> list[Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, last)
+        return [F.sum(high).over(so_far), F.sum(rest).over(so_far), F.count(rest).over(so_far)]
 
-    total = in_frame(((scaled - rest) / F.lit(_PART)).cast("bigint")) * F.lit(_PART) + in_frame(rest.cast("bigint"))
-    count = F.count(scaled).over(so_far) - F.count(scaled).over(before)
-    # A frame without values has no mean.
-    return F.when(count > 0, total / (count * F.lit(float(factor))))
+    return _frame_mean(sums(Window.currentRow), sums(-rows), value_scale)
 
 
 def severity(
@@ -122,27 +129,41 @@ def add_signals(
     flagged = attach_rules(values, rules).withColumn(
         "is_extreme", extreme_flag(value, above, below)
     )
-    # Everything that one pass over a series can tell is asked for together.
-    seen = flagged.withColumns(
+    # Each value is scaled once and summed once; the second pass looks the sums up again
+    # where a frame begins, which gives the same means as :func:`trailing_mean`.
+    high, rest = _summands(value, value_scale)
+    seen = flagged.withColumns({"_high": high, "_rest": rest}).withColumns(
         {
-            "rolling_avg_7d": trailing_mean(value, w, 7, value_scale),
-            "rolling_avg_30d": trailing_mean(value, w, 30, value_scale),
+            "_sum_high": F.sum("_high").over(running),
+            "_sum_rest": F.sum("_rest").over(running),
+            "_count": F.count("_rest").over(running),
             "_max": F.max(value).over(whole),
             "_min": F.min(value).over(whole),
             "_position": F.row_number().over(w),
         }
     )
-    last_normal = F.max(F.when(~F.col("is_extreme"), F.col("_position"))).over(running)
+    sums = ("_sum_high", "_sum_rest", "_count")
+    looked_up = seen.withColumns(
+        {f"{c}_{rows}": F.lag(c, rows).over(w) for rows in (7, 30) for c in sums}
+        | {"_last_normal": F.max(F.when(~F.col("is_extreme"), F.col("_position"))).over(running)}
+    )
+
+    def mean(rows: int) -> Column:
+        return _frame_mean([F.col(c) for c in sums], [F.col(f"{c}_{rows}") for c in sums], value_scale)
+
     return (
-        seen.withColumn("deviation", value - F.col("rolling_avg_7d"))
+        looked_up.withColumns({"rolling_avg_7d": mean(7), "rolling_avg_30d": mean(30)})
+        .withColumn("deviation", value - F.col("rolling_avg_7d"))
         .withColumn("severity_score", severity(value, above, below, F.col("is_extreme"), F.col("_max"), F.col("_min")))
         .withColumn(
             "consecutive_days",
-            F.when(F.col("is_extreme"), F.col("_position") - F.coalesce(last_normal, F.lit(0)))
+            F.when(F.col("is_extreme"), F.col("_position") - F.coalesce("_last_normal", F.lit(0)))
             .otherwise(F.lit(0))
             .cast("int"),
         )
-        .drop("above", "below", "_max", "_min", "_position")
+        .select(
+            *values.columns, "is_extreme", "rolling_avg_7d", "rolling_avg_30d", "deviation", "severity_score", "consecutive_days"
+        )
     )
 
 

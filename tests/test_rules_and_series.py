@@ -229,3 +229,10 @@ def test_a_station_delivered_often_is_dealt_out_by_day(spark):
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 2 and "date#" in exchanges[-1] and "date#" not in exchanges[0]
     assert current.count() == 28
+
+
+def test_signals_scale_each_value_once(spark):
+    rows = observations(spark, series_rows([1.0, 2.0]))
+    plan = series.weather_signals(rows, spark.createDataFrame(STANDARD, RULES_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("round(" in line for line in plan.splitlines()) == 1
+    assert max(line.count("windowspecdefinition") for line in plan.splitlines()) < 8
