@@ -143,3 +143,16 @@ def test_signals_after_an_incremental_load_pass_the_check(spark, workdir):
     loads.incremental_step(spark, f"{workdir}/lake", current, ref, cursors, dt.date(2027, 1, 1), csv=False)
     checked = maintenance.check_stored_signals(spark, f"{workdir}/lake", ref.rules).collect()
     assert [tuple(r) for r in checked] == [("USC00213567", 7, 0, 0, "pass")]
+
+
+def test_restored_history_gets_its_signals_once_even_when_nothing_new_came(spark, workdir):
+    root = write_inputs(spark, f"{workdir}/in", [record(f"2024-06-0{d}", TMAX=str(340 + 10 * d)) for d in range(1, 8)], cursors=[("USC00213567", dt.date(2024, 6, 9))])
+    current = loads.materialize(loads.inputs.current(spark, root), f"{workdir}/current")
+    ref, cursors = loads.reference_inputs(spark, root), loads.read_table(spark, root, "station_cursors")
+    loads.restore_loaded_history(spark, f"{workdir}/lake", current, cursors, ref, dt.date(2027, 1, 1))
+    assert loads.read_published(spark, f"{workdir}/lake", "weather_signals") is None
+    report = loads.incremental_step(spark, f"{workdir}/lake", current, ref, cursors, dt.date(2027, 1, 1), csv=False)
+    assert [r.observations_loaded for r in report.collect()] == [0]
+    checked = maintenance.check_stored_signals(spark, f"{workdir}/lake", ref.rules).collect()
+    assert [tuple(r) for r in checked] == [("USC00213567", 7, 0, 0, "pass")]
+    assert loads.read_published(spark, f"{workdir}/lake", "extreme_weather").count() == 6  # above 35, from the second day on
