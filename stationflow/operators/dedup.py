@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.operators import parse
+from stationflow.operators import gather, parse
 
 # In the order of a series, so that one sort serves grouping, signals and files.
 OBSERVATION_KEY = ("station_id", "datatype", "date")
@@ -62,15 +62,17 @@ def current_from_records(raw: DataFrame) -> DataFrame:
     record of its station and day holds. Records are dealt out by station and
     day for that, so one station delivered over and over is shared by many
     tasks. Only what is left, a calendar's worth at most, is gathered by station.
+    The records are counted first, so that there are tasks enough for them.
     """
     version = ("fetched_at", "record_id")
-    dated = parse.dated_records(raw, carry=version).repartition("station_id", "date")
+    size = {"rows": raw.count(), "per_task": gather.RECORDS_PER_TASK}
+    dated = gather.gathered(parse.dated_records(raw, carry=version), "station_id", "date", **size)
     latest_first = Window.partitionBy("station_id", "date").orderBy(*[F.desc(c) for c in version])
     keys = F.map_keys("_record")
     later = F.collect_set(keys).over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
     compared = dated.select("station_id", "date", "_record", F.flatten(later).alias("_later"))
     left = compared.where((F.size("_later") == 0) | (F.size(F.array_except(keys, "_later")) > 0))
-    return parse.melt_dated(left.repartition("station_id"), replaced="_later")
+    return parse.melt_dated(gather.gathered(left, "station_id", **size), replaced="_later")
 
 
 def union_batches(stored: DataFrame, batch: DataFrame) -> DataFrame:
