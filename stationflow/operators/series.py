@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.columns import not_nan
+from stationflow.operators.gather import gathered
 from stationflow.operators.rules import attach_rules, breach_above, extreme_flag
 
 SERIES_KEY = ("station_id", "datatype")
@@ -240,13 +241,14 @@ def longest_streaks(signals: DataFrame, key: Sequence[str] = SERIES_KEY) -> Data
     )
 
 
-def number_series_rows(signals: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
+def number_series_rows(signals: DataFrame, key: Sequence[str] = SERIES_KEY, rows: int | None = None) -> DataFrame:
     """``seq``: 1-based position in the order station_id, datatype, date.
 
     Computed as offsets, not one global window: rows are counted per series, the
     counts are prefix-summed per station (one row per station in one small
     window) and within each station, and each row adds its position in its
     series. No task ever sorts more than one station's series list or one series.
+    With the number of ``rows``, if known, large tables are shared by more tasks.
     """
     station_col, datatype_col = key
     per_series = signals.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
@@ -274,8 +276,11 @@ def number_series_rows(signals: DataFrame, key: Sequence[str] = SERIES_KEY) -> D
     offsets = series_offset.select(
         *key, (F.col("_station_offset") + F.col("_series_offset")).alias("_offset")
     )
+    placed = signals if rows is None else gathered(signals, station_col, rows=rows)
+    # Numbered before the join, which then finds the rows dealt out and sorted.
     return (
-        signals.join(offsets, list(key))
-        .withColumn("seq", (F.col("_offset") + F.row_number().over(series_window(key))).cast("bigint"))
-        .drop("_offset")
+        placed.withColumn("_position", F.row_number().over(series_window(key)))
+        .join(offsets, list(key))
+        .withColumn("seq", (F.col("_offset") + F.col("_position")).cast("bigint"))
+        .drop("_offset", "_position")
     )

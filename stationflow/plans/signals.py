@@ -48,7 +48,7 @@ def consecutive_days(spark: SparkSession, root: str) -> DataFrame:
 def ordered_series(spark: SparkSession, root: str) -> DataFrame:
     """Signal rows numbered in station, datatype and date order."""
     rows = materialize(inputs.values(spark, root), f"{new_run_dir(spark, 'ordered_series')}/values")
-    return series.number_series_rows(rows).select("seq", "station_id", "datatype", "date", "value")
+    return series.number_series_rows(rows, rows=rows.count()).select("seq", "station_id", "datatype", "date", "value")
 
 
 def station_coverage(spark: SparkSession, root: str) -> DataFrame:
