@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.operators import dedup, parse, rules, series, star
+from stationflow.operators import dedup, gather, parse, rules, series, star
 from stationflow.session import new_run_dir
 from stationflow.sinks.lake import materialize
 from stationflow.sources.tables import read_table
@@ -53,7 +53,10 @@ def standard_rules(spark: SparkSession, root: str, name: str = rules.DEFAULT_RUL
 
 
 def signals(spark: SparkSession, root: str, observed: DataFrame | None = None) -> DataFrame:
-    return series.weather_signals(values(spark, root, observed), standard_rules(spark, root))
+    usable = values(spark, root, observed)
+    if observed is not None:
+        usable = gather.gathered(usable, "station_id", rows=observed.count())
+    return series.weather_signals(usable, standard_rules(spark, root))
 
 
 def stations(spark: SparkSession, root: str) -> DataFrame:
