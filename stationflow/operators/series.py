@@ -276,7 +276,7 @@ def number_series_rows(signals: DataFrame, key: Sequence[str] = SERIES_KEY, rows
     offsets = series_offset.select(
         *key, (F.col("_station_offset") + F.col("_series_offset")).alias("_offset")
     )
-    placed = signals if rows is None else gathered(signals, station_col, rows=rows)
+    placed = signals if rows is None else gathered(signals, *key, rows=rows)
     # Numbered before the join, which then finds the rows dealt out and sorted.
     return (
         placed.withColumn("_position", F.row_number().over(series_window(key)))
